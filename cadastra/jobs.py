@@ -8,9 +8,13 @@ runs over the same tables give the same rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cadastra.plans import capital_history, quality, reports
 from cadastra.plans.registry import Registry
+from cadastra.sources.tables import read_all_raw, read_raw
 
 
 def _registry(spark: SparkSession, root: str) -> Registry:
@@ -85,3 +89,172 @@ def dim_empresa(spark: SparkSession, root: str) -> DataFrame:
 def active_companies_fact(spark: SparkSession, root: str) -> DataFrame:
     """The active-company fact, as a full build."""
     return _registry(spark, root).active_companies_fact
+
+
+# Capital history and its views. Instants used by the registered views.
+HISTORY_INSTANT = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+HISTORY_WINDOW = (dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc),
+                  dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc))
+
+
+def capital_history_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 history of capital and size over all company loads."""
+    return _registry(spark, root).capital_history_snapshot
+
+
+def history_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Capital versions in force at the middle of 2024."""
+    return capital_history.history_as_of(
+        _registry(spark, root).capital_history_snapshot, HISTORY_INSTANT)
+
+
+def history_between(spark: SparkSession, root: str) -> DataFrame:
+    """Capital versions in force during the second quarter of 2024."""
+    return capital_history.history_between(
+        _registry(spark, root).capital_history_snapshot, *HISTORY_WINDOW)
+
+
+def capital_changes_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Capital increases and reductions per month."""
+    return capital_history.capital_changes_by_month(
+        _registry(spark, root).capital_history_snapshot)
+
+
+# Quality checks
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Uniqueness of the ten declared key columns."""
+    return quality.check_unique(_registry(spark, root))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Not-null checks on the thirteen declared columns."""
+    return quality.check_not_null(_registry(spark, root))
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Domain checks on five code columns."""
+    return quality.check_accepted_values(_registry(spark, root))
+
+
+def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Referential checks on four foreign keys."""
+    return quality.check_relationships(_registry(spark, root))
+
+
+def check_unique_combination(spark: SparkSession, root: str) -> DataFrame:
+    """Establishments unique on root plus order number."""
+    return quality.check_unique_combination(_registry(spark, root))
+
+
+def check_expressions(spark: SparkSession, root: str) -> DataFrame:
+    """Row predicates on capital and partner identification."""
+    return quality.check_expressions(_registry(spark, root))
+
+
+def check_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Range checks on the fact's counts."""
+    return quality.check_ranges(_registry(spark, root))
+
+
+def partnerships_without_partners(spark: SparkSession, root: str) -> DataFrame:
+    """Active companies whose legal form needs partners but that have none."""
+    reg = _registry(spark, root)
+    return quality.partnerships_without_partners(reg.active_companies_fact,
+                                                 reg.dim_natureza_juridica)
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """All 38 declared checks, graded pass / warn / error."""
+    return quality.quality_report(_registry(spark, root))
+
+
+# Reports
+def company_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One consolidated profile per company."""
+    reg = _registry(spark, root)
+    return reports.company_profile(reg.stg_empresas, reg.dim_empresa,
+                                   reg.establishments_per_company, reg.partners_per_company,
+                                   reg.stg_simples, reg.capital_history_snapshot)
+
+
+def capital_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """Companies whose registry capital differs from the lookup's."""
+    return reports.capital_divergence(_registry(spark, root).dim_empresa)
+
+
+def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Status transitions between consecutive loads, per month."""
+    return reports.status_transitions(read_raw(spark, root, "estabelecimentos"))
+
+
+def openings_by_month_state(spark: SparkSession, root: str) -> DataFrame:
+    """Openings per month and state."""
+    return reports.openings_by_month_state(_registry(spark, root).stg_estabelecimentos)
+
+
+def closures_by_month_section(spark: SparkSession, root: str) -> DataFrame:
+    """Closures per month and activity section."""
+    return reports.closures_by_month_section(_registry(spark, root).stg_estabelecimentos)
+
+
+def multi_company_partners(spark: SparkSession, root: str) -> DataFrame:
+    """Individuals who are partners in two or more companies."""
+    return reports.multi_company_partners(_registry(spark, root).stg_socios)
+
+
+def regime_exits_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Regime exits per month."""
+    return reports.regime_exits_by_month(_registry(spark, root).stg_simples)
+
+
+def mei_share_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Micro-entrepreneur share of active companies per state."""
+    return reports.mei_share_by_state(_registry(spark, root).active_companies_fact)
+
+
+def municipality_density(spark: SparkSession, root: str) -> DataFrame:
+    """Establishments and active share per municipality."""
+    return reports.municipality_density(_registry(spark, root).stg_estabelecimentos)
+
+
+def status_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Registry activity against the lookup's status."""
+    reg = _registry(spark, root)
+    return reports.status_agreement(reg.dim_empresa, reg.establishments_per_company)
+
+
+def raw_parse_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Typed raw columns whose values fail to parse."""
+    return reports.raw_parse_failures(read_all_raw(spark, root))
+
+
+def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Exact repeats and same-load conflicts per raw table."""
+    return reports.duplicate_rows_report(read_all_raw(spark, root))
+
+
+# Segment parameters used by the registered run.
+SEGMENT_SINCE = dt.date(2015, 1, 1)
+SEGMENT_STATE = "SP"
+SEGMENT_ACTIVITY = "4728525"
+
+
+def segment_active_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Active companies in one state and activity opened since a date."""
+    return reports.segment(_registry(spark, root).active_companies_fact,
+                           SEGMENT_SINCE, SEGMENT_STATE, SEGMENT_ACTIVITY)
+
+
+def summary_by_state_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Company count and capital per state and activity."""
+    return reports.summary_by_state_activity(_registry(spark, root).active_companies_fact)
+
+
+def orphan_report(spark: SparkSession, root: str) -> DataFrame:
+    """Child rows whose root has no company row."""
+    return reports.orphan_report(read_all_raw(spark, root))
+
+
+def load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and blank keys per table and load stamp."""
+    return reports.load_report(read_all_raw(spark, root))

@@ -106,3 +106,9 @@ class Registry:
         return marts.active_companies(
             self.dim_empresa, self.establishments_per_company, self.partners_per_company,
             self.stg_simples, self.params.as_of, *self._audit)
+
+    # history
+    @cached_property
+    def capital_history_snapshot(self) -> DataFrame:
+        from cadastra.plans.capital_history import capital_history
+        return capital_history(self.raw["empresas"])

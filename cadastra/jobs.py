@@ -11,10 +11,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cadastra.plans import capital_history, quality, reports
+from cadastra.operators import sampling
+from cadastra.operators.quality import union_all
+from cadastra.plans import capital_history, quality, reports, runs, sketches
 from cadastra.plans.registry import Registry
-from cadastra.sources.tables import read_all_raw, read_raw
+from cadastra.sources import files
+from cadastra.sources.tables import LAYOUTS, read_all_raw, read_raw
+from cadastra.sources.workspace import fresh_dir
 
 
 def _registry(spark: SparkSession, root: str) -> Registry:
@@ -258,3 +263,136 @@ def orphan_report(spark: SparkSession, root: str) -> DataFrame:
 def load_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows and blank keys per table and load stamp."""
     return reports.load_report(read_all_raw(spark, root))
+
+
+# Sketches
+def approx_distinct_roots_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct company roots per state."""
+    return sketches.approx_distinct_roots_by_state(_registry(spark, root).stg_estabelecimentos)
+
+
+def approx_capital_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate capital quantiles per size code."""
+    return sketches.approx_capital_quantiles(_registry(spark, root).stg_empresas)
+
+
+def approx_top_municipalities(spark: SparkSession, root: str) -> DataFrame:
+    """Municipalities holding at least 1% of establishment rows."""
+    return sketches.top_municipalities(read_raw(spark, root, "estabelecimentos"))
+
+
+# Sampling
+SAMPLE_SIZE = 10000
+CANDIDATES = 0
+
+
+def head_sample(spark: SparkSession, root: str) -> DataFrame:
+    """The first establishment rows under the fixed total order."""
+    return sampling.head_sample(read_raw(spark, root, "estabelecimentos"), SAMPLE_SIZE)
+
+
+def enrichment_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """The smallest sampled roots, as lookup candidates."""
+    anchor = sampling.head_sample(read_raw(spark, root, "estabelecimentos"), SAMPLE_SIZE)
+    return sampling.first_keys(sampling.key_set(anchor), CANDIDATES)
+
+
+def filter_by_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Partner rows of roots that had an active establishment in any load."""
+    estab = read_raw(spark, root, "estabelecimentos")
+    keys = sampling.key_set(estab.where(F.col("situacao_cadastral") == F.lit("02")))
+    return sampling.filter_by_keys(read_raw(spark, root, "socios"), keys)
+
+
+def coherent_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Draw and write a coherent sample; report kept and dropped rows."""
+    out = fresh_dir(spark, "coherent_sample")
+    _, report = runs.write_sample(spark, read_all_raw(spark, root), out, SAMPLE_SIZE)
+    return report
+
+
+def registry_sampled_run(spark: SparkSession, root: str) -> DataFrame:
+    """The whole run on a coherent sample; returns the sample's fact."""
+    out = fresh_dir(spark, "registry_sampled_run")
+    return runs.run_sampled(spark, read_all_raw(spark, root), out, SAMPLE_SIZE)
+
+
+def registry_full_run(spark: SparkSession, root: str) -> DataFrame:
+    """The whole run as a full refresh, written as tables."""
+    out = fresh_dir(spark, "registry_full_run")
+    return runs.run_registry(spark, read_all_raw(spark, root), out)
+
+
+# Layouts and sinks
+def csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Partner rows written as CSV with a header and read back as text."""
+    out = fresh_dir(spark, "csv_roundtrip")
+    cols = LAYOUTS["socios"]
+    files.write_csv(read_raw(spark, root, "socios").select(*cols), out)
+    return files.read_csv(spark, out, cols)
+
+
+def land_partitioned_by_load(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw table stored partitioned by load date; rows per date."""
+    out = fresh_dir(spark, "land_partitioned_by_load")
+    parts = []
+    for name, df in read_all_raw(spark, root).items():
+        files.land_partitioned(df, f"{out}/{name}")
+        back = files.read_partitioned(spark, f"{out}/{name}")
+        parts.append(back.groupBy(F.col("dt").cast("date").alias("dt"))
+                     .agg(F.count(F.lit(1)).alias("linhas"))
+                     .select(F.lit(name).alias("tabela"), "dt", "linhas"))
+    return union_all(parts)
+
+
+def write_monthly_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Standardized establishments in monthly partitions; rows per month."""
+    out = fresh_dir(spark, "write_monthly_layout")
+    stg = _registry(spark, root).stg_estabelecimentos
+    files.write_monthly(stg, out, "data_situacao_cadastral",
+                        ["uf", "cod_situacao_cadastral", "cod_cnae_principal"])
+    schema = stg.schema.add("mes", "date")
+    back = files.read_partitioned(spark, out, schema)
+    return back.groupBy("mes").agg(F.count(F.lit(1)).alias("linhas"))
+
+
+WIDEN_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+
+
+def widen_schema_append(spark: SparkSession, root: str) -> DataFrame:
+    """Append 30-column rows to a 21-column table, widening it."""
+    out = fresh_dir(spark, "widen_schema_append")
+    raw = read_raw(spark, root, "estabelecimentos")
+    cols = LAYOUTS["estabelecimentos"]
+    cut = F.lit(WIDEN_CUTOFF).cast("timestamp")
+    raw.where(F.col("carregado_em") < cut).select(*cols[:21], "carregado_em") \
+        .write.mode("overwrite").parquet(out)
+    files.append_widening(raw.where(F.col("carregado_em") >= cut).select(*cols, "carregado_em"),
+                          out)
+    return files.read_widened(spark, out).select(*cols, "carregado_em")
+
+
+RETENTION_AS_OF = dt.date(2024, 12, 31)
+RETENTION_DAYS = 90
+
+
+def retain_recent_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the last 90 days of loads of every raw table; rows kept and removed."""
+    out = fresh_dir(spark, "retain_recent_loads")
+    cutoff = RETENTION_AS_OF - dt.timedelta(days=RETENTION_DAYS - 1)
+    parts = []
+    for name, df in read_all_raw(spark, root).items():
+        path = f"{out}/{name}"
+        files.land_partitioned(df, path)
+        files.drop_partitions_before(spark, path, "dt", cutoff.isoformat())
+        kept = files.read_partitioned(spark, path, df.schema.add("dt", "date"))
+        total = df.agg(F.count(F.lit(1)).alias("_total"))
+        kept_n = union_all([
+            kept.agg(F.count(F.lit(1)).alias("mantidas"),
+                     F.lit(None).cast("long").alias("_total")),
+            total.select(F.lit(None).cast("long").alias("mantidas"), "_total"),
+        ]).agg(F.coalesce(F.max("mantidas"), F.lit(0)).alias("mantidas"),
+               F.max("_total").alias("_total"))
+        parts.append(kept_n.select(F.lit(name).alias("tabela"), "mantidas",
+                                   (F.col("_total") - F.col("mantidas")).alias("removidas")))
+    return union_all(parts)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from cadastra.operators import sampling
 from cadastra.operators.quality import union_all
-from cadastra.plans import capital_history, quality, reports, runs, sketches
-from cadastra.plans.registry import Registry
+from cadastra.plans import capital_history, incremental, quality, reports, runs, sketches
+from cadastra.plans.registry import Registry, RunParams
 from cadastra.sources import files
 from cadastra.sources.tables import LAYOUTS, read_all_raw, read_raw
 from cadastra.sources.workspace import fresh_dir
@@ -396,3 +396,21 @@ def retain_recent_loads(spark: SparkSession, root: str) -> DataFrame:
         parts.append(kept_n.select(F.lit(name).alias("tabela"), "mantidas",
                                    (F.col("_total") - F.col("mantidas")).alias("removidas")))
     return union_all(parts)
+
+
+# Incremental maintenance
+def establishments_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """The establishments target after every load has been applied."""
+    p = RunParams()
+    return incremental.establishments_target(read_raw(spark, root, "estabelecimentos"),
+                                             p.run_at, p.run_id)
+
+
+def active_companies_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """The incremental fact after every load; inactive companies stay."""
+    return incremental.Replay(read_all_raw(spark, root)).fact()
+
+
+def active_companies_retracting(spark: SparkSession, root: str) -> DataFrame:
+    """The incremental fact after every load, deleting companies that left."""
+    return incremental.Replay(read_all_raw(spark, root)).fact(retract_inactive=True)

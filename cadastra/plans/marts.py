@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadastra import domains
@@ -27,13 +27,14 @@ KEY = "cnpj_basico"
 
 
 def establishments_per_company(stg_estab: DataFrame,
-                               active: str = domains.ACTIVE_STATUS) -> DataFrame:
+                               active: str = domains.ACTIVE_STATUS,
+                               keys: list[str] | None = None) -> DataFrame:
     """Per root: establishment and active counts, earliest opening over all
     establishments, head-office state and activity (a closed head office
     still wins; otherwise the branch with the greatest ``cnpj``), and the
     latest load stamp."""
     hq = F.col("cod_matriz_filial") == F.lit("1")
-    return stg_estab.groupBy(KEY).agg(
+    return stg_estab.groupBy(*(keys or [KEY])).agg(
         F.count(F.lit(1)).alias("qtd_estabelecimentos"),
         F.count_if(F.col("cod_situacao_cadastral") == F.lit(active))
         .alias("qtd_estabelecimentos_ativos"),
@@ -44,11 +45,11 @@ def establishments_per_company(stg_estab: DataFrame,
     )
 
 
-def partners_per_company(stg_partners: DataFrame) -> DataFrame:
+def partners_per_company(stg_partners: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Per root: partner count, corporate and individual counts (foreign and
     unknown partners count only in the total) and the first entry date."""
     kind = F.col("cod_tipo_socio")
-    return stg_partners.groupBy(KEY).agg(
+    return stg_partners.groupBy(*(keys or [KEY])).agg(
         F.count(F.lit(1)).alias("qtd_socios"),
         F.count_if(kind == F.lit(domains.CORPORATE_PARTNER)).alias("qtd_socios_pessoa_juridica"),
         F.count_if(kind == F.lit(domains.INDIVIDUAL_PARTNER)).alias("qtd_socios_pessoa_fisica"),
@@ -103,7 +104,8 @@ FACT_COLUMNS = [
 
 
 def active_companies(dim: DataFrame, per_estab: DataFrame, per_partner: DataFrame,
-                     stg_regimes: DataFrame, as_of: dt.date, run_at, run_id: str) -> DataFrame:
+                     stg_regimes: DataFrame, as_of: dt.date | Column, run_at, run_id: str,
+                     keys: list[str] | None = None) -> DataFrame:
     """One row per company with at least one active establishment.
 
     Companies are inner-joined to the establishment rollup and left-joined
@@ -111,19 +113,21 @@ def active_companies(dim: DataFrame, per_estab: DataFrame, per_partner: DataFram
     and missing or NULL flags false. ``anos_atividade`` counts calendar
     year boundaries from the earliest opening to ``as_of``.
     """
+    keys = keys or [KEY]
     estab = per_estab.where(F.col("qtd_estabelecimentos_ativos") > 0).select(
-        KEY, "cod_cnae_principal", F.col("uf_matriz").alias("uf"), "data_inicio_atividade",
+        *keys, "cod_cnae_principal", F.col("uf_matriz").alias("uf"), "data_inicio_atividade",
         "qtd_estabelecimentos", "qtd_estabelecimentos_ativos", "carregado_em")
-    partners = per_partner.select(KEY, "qtd_socios", "qtd_socios_pessoa_juridica")
-    regimes = stg_regimes.select(KEY, "optante_simples", "optante_mei")
-    companies = dim.select(KEY, "razao_social", "cod_natureza_juridica", "cod_porte",
+    partners = per_partner.select(*keys, "qtd_socios", "qtd_socios_pessoa_juridica")
+    regimes = stg_regimes.select(*keys, "optante_simples", "optante_mei")
+    companies = dim.select(*keys, "razao_social", "cod_natureza_juridica", "cod_porte",
                            "porte", "capital_social")
-    joined = (companies.join(estab, on=KEY, how="inner")
-              .join(partners, on=KEY, how="left")
-              .join(regimes, on=KEY, how="left"))
+    joined = (companies.join(estab, on=keys, how="inner")
+              .join(partners, on=keys, how="left")
+              .join(regimes, on=keys, how="left"))
     joined = fill_defaults(joined, {"qtd_socios": 0, "qtd_socios_pessoa_juridica": 0,
                                     "optante_simples": False, "optante_mei": False})
-    joined = joined.withColumn(
-        "anos_atividade",
-        year_boundaries("data_inicio_atividade", F.lit(as_of).cast("date")))
-    return stamp_audit(joined, run_at, run_id).select(*FACT_COLUMNS)
+    as_of_col = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("date")
+    joined = joined.withColumn("anos_atividade",
+                               year_boundaries("data_inicio_atividade", as_of_col))
+    extra = [k for k in keys if k != KEY]
+    return stamp_audit(joined, run_at, run_id).select(*extra, *FACT_COLUMNS)

@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 
 from cadastra.operators import sampling
 from cadastra.operators.quality import union_all
-from cadastra.plans import capital_history, incremental, quality, reports, runs, sketches
+from cadastra.plans import (
+    capital_history,
+    daily,
+    incremental,
+    marts,
+    quality,
+    reports,
+    runs,
+    sketches,
+)
 from cadastra.plans.registry import Registry, RunParams
 from cadastra.sources import files
 from cadastra.sources.tables import LAYOUTS, read_all_raw, read_raw
@@ -414,3 +423,31 @@ def active_companies_incremental(spark: SparkSession, root: str) -> DataFrame:
 def active_companies_retracting(spark: SparkSession, root: str) -> DataFrame:
     """The incremental fact after every load, deleting companies that left."""
     return incremental.Replay(read_all_raw(spark, root)).fact(retract_inactive=True)
+
+
+# Loads applied one at a time with persisted state
+RESTART_AFTER_LOADS = 100
+
+
+def restart_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    """Apply loads one by one, stop during a load, restart, and finish."""
+    state = fresh_dir(spark, "restart_after_stop")
+    raw = read_all_raw(spark, root)
+    intervals = daily.persist_intervals(spark, raw, state)
+    try:
+        daily.run_versioned(intervals, daily.VersionedFact(spark, f"{state}/fact"),
+                            stop_after=RESTART_AFTER_LOADS, interrupt_next=True)
+    except daily.StepInterrupted:
+        pass
+    resumed = daily.VersionedFact(spark, f"{state}/fact")
+    done = daily.run_versioned(daily.persist_intervals(spark, raw, state), resumed)
+    return resumed.read(done - 1)
+
+
+def overwrite_touched_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """The incremental fact kept in monthly partitions, rewriting only
+    the months each load touches."""
+    state = fresh_dir(spark, "overwrite_touched_partitions")
+    intervals = daily.persist_intervals(spark, read_all_raw(spark, root), state)
+    stored = daily.run_monthly(intervals, daily.MonthlyFact(spark, f"{state}/fact"))
+    return stored.select(*marts.FACT_COLUMNS)

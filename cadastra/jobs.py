@@ -29,6 +29,7 @@ from cadastra.plans.registry import Registry, RunParams
 from cadastra.sources import files
 from cadastra.sources.tables import LAYOUTS, read_all_raw, read_raw
 from cadastra.sources.workspace import fresh_dir
+from cadastra.streaming import registry_streams as streams
 
 
 def _registry(spark: SparkSession, root: str) -> Registry:
@@ -451,3 +452,41 @@ def overwrite_touched_partitions(spark: SparkSession, root: str) -> DataFrame:
     intervals = daily.persist_intervals(spark, read_all_raw(spark, root), state)
     stored = daily.run_monthly(intervals, daily.MonthlyFact(spark, f"{state}/fact"))
     return stored.select(*marts.FACT_COLUMNS)
+
+
+# Streams
+def stream_establishments_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Standardized establishments maintained from a stream of raw rows."""
+    out = fresh_dir(spark, "stream_establishments_upsert")
+    p = RunParams()
+    job = streams.EstablishmentsStream(spark, out, p.run_at, p.run_id)
+    job.run(streams.raw_stream(spark, root, "estabelecimentos"), f"{out}/_checkpoint")
+    return job.target.latest()
+
+
+def stream_active_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Running establishment and active counts per state from a stream."""
+    out = fresh_dir(spark, "stream_active_by_state")
+    p = RunParams()
+    job = streams.EstablishmentsStream(spark, out, p.run_at, p.run_id)
+    job.run(streams.raw_stream(spark, root, "estabelecimentos"), f"{out}/_checkpoint")
+    return job.counts.latest().select("uf", "estabelecimentos", "ativos")
+
+
+def stream_capital_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 capital history kept from a stream of company rows."""
+    out = fresh_dir(spark, "stream_capital_history")
+    job = streams.CapitalHistoryStream(spark, out)
+    job.run(streams.raw_stream(spark, root, "empresas"), f"{out}/_checkpoint")
+    return job.history.latest()
+
+
+def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per raw table that arrived after a newer load of their key."""
+    out = fresh_dir(spark, "stream_late_arrivals")
+    parts = []
+    for name in ("empresas", "estabelecimentos", "socios", "simples", "respostas_api"):
+        job = streams.LateArrivalsStream(spark, out, name)
+        job.run(streams.raw_stream(spark, root, name), f"{out}/_checkpoint_{name}")
+        parts.append(job.totals(spark))
+    return union_all(parts)

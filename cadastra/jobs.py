@@ -13,13 +13,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.operators import sampling
+from cadastra.operators import sampling, similarity
 from cadastra.operators.quality import union_all
 from cadastra.plans import (
     capital_history,
     daily,
     incremental,
+    learning,
     marts,
+    ownership,
     quality,
     reports,
     runs,
@@ -490,3 +492,36 @@ def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
         job.run(streams.raw_stream(spark, root, name), f"{out}/_checkpoint_{name}")
         parts.append(job.totals(spark))
     return union_all(parts)
+
+
+# Corporate links
+def corporate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of companies connected by company partners."""
+    return ownership.corporate_groups(_registry(spark, root).stg_socios)
+
+
+def ownership_closure(spark: SparkSession, root: str) -> DataFrame:
+    """Every company above each company through ownership chains."""
+    return ownership.ownership_closure(_registry(spark, root).stg_socios)
+
+
+# Learned scores
+def closure_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that a held-out company has no active establishment."""
+    reg = _registry(spark, root)
+    feats = learning.closure_features(reg.stg_empresas, reg.establishments_per_company,
+                                      reg.stg_simples, reg.params.as_of)
+    return learning.closure_risk(feats)
+
+
+def activity_from_trade_name(spark: SparkSession, root: str) -> DataFrame:
+    """Activity section predicted from the trade name of held-out establishments."""
+    rows = learning.trade_name_rows(_registry(spark, root).stg_estabelecimentos)
+    return learning.activity_from_name(rows)
+
+
+def similar_company_names(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of company roots whose standardized names are nearly identical."""
+    pairs = similarity.similar_pairs(_registry(spark, root).stg_empresas,
+                                     "cnpj_basico", "razao_social")
+    return pairs.select(F.col("a").alias("cnpj_a"), F.col("b").alias("cnpj_b"), "similaridade")

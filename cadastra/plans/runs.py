@@ -95,3 +95,27 @@ def run_sampled(spark: SparkSession, raw: dict[str, DataFrame], out: str,
     stored, _ = write_sample(spark, raw, f"{out}/sample", n)
     run_registry(spark, stored, f"{out}/tables", params)
     return spark.read.parquet(f"{out}/tables/active_companies_fact")
+
+
+EXTRACT_ENTITIES = ["empresas", "estabelecimentos", "socios", "simples", "cnaes", "naturezas"]
+
+
+def land_extracts(spark: SparkSession, extract_root: str, raw_root: str, loaded_at,
+                  multiline: bool = True) -> DataFrame:
+    """Find each entity's extract files at any depth under ``extract_root``,
+    read them by fixed layout, stamp them with ``loaded_at`` and replace the
+    raw table ``raw_root/<entity>.parquet``. An entity with no file keeps
+    its old table. Returns the rows landed per entity read."""
+    from cadastra.sources.files import has_extract, land_raw, read_extract
+
+    counts = []
+    for entity in EXTRACT_ENTITIES:
+        if not has_extract(spark, extract_root, entity):
+            continue
+        path = f"{raw_root.rstrip('/')}/{entity}.parquet"
+        land_raw(read_extract(spark, extract_root, entity, multiline), loaded_at, path)
+        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("linhas"))
+                      .select(F.lit(entity).alias("entidade"), "linhas"))
+    if not counts:
+        return spark.createDataFrame([], "entidade string, linhas long")
+    return union_all(counts)

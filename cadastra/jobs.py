@@ -525,3 +525,8 @@ def similar_company_names(spark: SparkSession, root: str) -> DataFrame:
     pairs = similarity.similar_pairs(_registry(spark, root).stg_empresas,
                                      "cnpj_basico", "razao_social")
     return pairs.select(F.col("a").alias("cnpj_a"), F.col("b").alias("cnpj_b"), "similaridade")
+
+
+def partner_network_hubs(spark: SparkSession, root: str) -> DataFrame:
+    """Companies holding stakes in two or more other companies."""
+    return ownership.partner_network_hubs(_registry(spark, root).stg_socios)

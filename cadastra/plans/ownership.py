@@ -44,3 +44,13 @@ def ownership_closure(stg_partners: DataFrame) -> DataFrame:
     reach = shortest_reach(links, "owner", "owned")
     return reach.select(F.col("end").alias(KEY), F.col("start").alias("controladora"),
                         F.col("length").alias("nivel"))
+
+
+def partner_network_hubs(stg_partners: DataFrame, min_companies: int = 2) -> DataFrame:
+    """Companies that are company partners of at least ``min_companies``
+    other companies, with how many: the hubs that skew joins on corporate
+    links."""
+    links = ownership_links(stg_partners).where(F.col("owned") != F.col("owner"))
+    return (links.groupBy(F.col("owner").alias(KEY))
+            .agg(F.count_distinct("owned").alias("empresas_participadas"))
+            .where(F.col("empresas_participadas") >= min_companies))

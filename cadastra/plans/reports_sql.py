@@ -153,3 +153,10 @@ LOAD_REPORT_SQL = " UNION ALL ".join(
     for t, k in [("empresas", "cnpj_basico"), ("estabelecimentos", "cnpj_basico"),
                  ("socios", "cnpj_basico"), ("simples", "cnpj_basico"),
                  ("respostas_api", "cnpj_basico"), ("cnaes", "codigo"), ("naturezas", "codigo")])
+
+PARTNER_NETWORK_HUBS_SQL = f"""SELECT substr(documento_socio, 1, 8) AS cnpj_basico,
+  count(DISTINCT cnpj_basico) AS empresas_participadas
+FROM ({STG_SOCIOS_SQL})
+WHERE cod_tipo_socio = '1' AND regexp_full_match(documento_socio, '[0-9]{{14}}')
+  AND cnpj_basico <> substr(documento_socio, 1, 8)
+GROUP BY 1 HAVING count(DISTINCT cnpj_basico) >= 2"""

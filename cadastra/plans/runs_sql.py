@@ -16,10 +16,18 @@ from cadastra.plans.registry_sql import (
     STG_NATUREZAS_SQL,
     STG_SIMPLES_SQL,
     STG_SOCIOS_SQL,
+    STD_ESTABELECIMENTOS_SQL,
+    RUN_AT,
+    RUN_ID,
 )
 from cadastra.sources.tables import LAYOUTS
 
 _ESTAB = LAYOUTS["estabelecimentos"]
+_STD_TIES = ", ".join(f"{c} DESC NULLS LAST" for c in [
+    "cnpj_basico", "cnpj_ordem", "cod_matriz_filial", "matriz_filial", "nome_fantasia",
+    "cod_situacao_cadastral", "situacao_cadastral", "data_situacao_cadastral",
+    "data_inicio_atividade", "cod_cnae_principal", "uf", "cod_municipio", "cep",
+    "correio_eletronico"])
 _REST = [c for c in _ESTAB if c not in ("cnpj_basico", "cnpj_ordem", "cnpj_dv")]
 _ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in
                    ["carregado_em", "cnpj_basico", "cnpj_ordem", "cnpj_dv", *_REST])
@@ -100,3 +108,14 @@ APPROX_TOP_MUNICIPALITIES_SQL = """WITH g AS (
   SELECT trim(municipio) AS cod_municipio, count(*) AS n FROM estabelecimentos GROUP BY 1)
 SELECT cod_municipio, CAST(n AS DOUBLE) AS linhas_estimadas FROM g
 WHERE cod_municipio IS NOT NULL AND n >= 0.01 * (SELECT count(*) FROM estabelecimentos)"""
+
+ESTABLISHMENTS_INCREMENTAL_SQL = f"""WITH std AS ({STD_ESTABELECIMENTOS_SQL})
+SELECT * EXCLUDE (rn_, null_stamp_), {RUN_AT} AS atualizado_em, {RUN_ID} AS execucao_id FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY cnpj, null_stamp_ ORDER BY carregado_em DESC, {_STD_TIES}) AS rn_
+  FROM (SELECT *, CASE WHEN cnpj IS NULL THEN carregado_em END AS null_stamp_ FROM std))
+WHERE rn_ = 1"""
+
+STREAM_ACTIVE_BY_STATE_SQL = f"""SELECT uf, count(*) AS estabelecimentos,
+  count(*) FILTER (WHERE cod_situacao_cadastral = '02') AS ativos
+FROM ({STG_ESTABELECIMENTOS_SQL}) GROUP BY uf"""

@@ -41,6 +41,7 @@ CASES = [
     ("summary_by_state_activity", rsql.SUMMARY_BY_STATE_ACTIVITY_SQL),
     ("orphan_report", rsql.ORPHAN_REPORT_SQL),
     ("load_report", rsql.LOAD_REPORT_SQL),
+    ("partner_network_hubs", rsql.PARTNER_NETWORK_HUBS_SQL),
 ]
 
 

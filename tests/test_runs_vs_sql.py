@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cadastra import jobs
+from cadastra.plans import capital_history_sql, registry_sql
 from cadastra.plans import runs_sql as sql
 from tests.compare import assert_same
 from tests.conftest import data_dir
@@ -21,6 +22,10 @@ CASES = [
     ("retain_recent_loads", sql.RETAIN_RECENT_LOADS_SQL),
     ("registry_full_run", sql.REGISTRY_FULL_RUN_SQL),
     ("approx_top_municipalities", sql.APPROX_TOP_MUNICIPALITIES_SQL),
+    ("establishments_incremental", sql.ESTABLISHMENTS_INCREMENTAL_SQL),
+    ("stream_active_by_state", sql.STREAM_ACTIVE_BY_STATE_SQL),
+    ("stream_establishments_upsert", registry_sql.STG_ESTABELECIMENTOS_SQL),
+    ("stream_capital_history", capital_history_sql.CAPITAL_HISTORY_SNAPSHOT_SQL),
 ]
 
 

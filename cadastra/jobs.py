@@ -489,7 +489,8 @@ def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for name in ("empresas", "estabelecimentos", "socios", "simples", "respostas_api"):
         job = streams.LateArrivalsStream(spark, out, name)
-        job.run(streams.raw_stream(spark, root, name), f"{out}/_checkpoint_{name}")
+        stream = job.with_arrival_order(streams.raw_stream(spark, root, name))
+        job.run(stream, f"{out}/_checkpoint_{name}")
         parts.append(job.totals(spark))
     return union_all(parts)
 

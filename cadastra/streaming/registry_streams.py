@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadastra import domains
@@ -167,9 +167,12 @@ class CapitalHistoryStream:
 class LateArrivalsStream:
     """Flags raw rows that arrive after a newer load of the same key.
 
-    Keeps, per natural key, the newest stamp seen in earlier micro-batches;
-    a row stamped before it is late. Writes per micro-batch the rows seen
-    and the late ones.
+    Arrival order is the micro-batch, then the file path and the row's
+    position in its file. A row is late when an earlier-arriving row of
+    the same natural key carries a newer stamp: from the newest stamp kept
+    per key for earlier micro-batches, or from the rows before it in the
+    same micro-batch (a window per key, bounded by the key's rows in one
+    batch). Writes per micro-batch the rows seen and the late ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, table: str):
@@ -178,27 +181,31 @@ class LateArrivalsStream:
         self.newest = VersionedTable(spark, f"{path}/{table}/newest")
         self.report = VersionedTable(spark, f"{path}/{table}/report")
 
-    def _keyed(self, df: DataFrame) -> DataFrame:
-        return df.select(*[strip_spaces(k).alias(k) for k in self.keys], TS)
+    @staticmethod
+    def with_arrival_order(stream: DataFrame) -> DataFrame:
+        """Add the file path and row position of each streamed row."""
+        return stream.select("*", F.col("_metadata.file_path").alias("_file"),
+                             F.col("_metadata.row_index").alias("_row"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.newest.has(batch_id) and self.report.has(batch_id):
             return
-        rows = self._keyed(batch)
+        rows = batch.select(*[strip_spaces(k).alias(k) for k in self.keys], TS, "_file", "_row")
+        before = (Window.partitionBy(*self.keys).orderBy("_file", "_row")
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        rows = rows.withColumn("_seen", F.max(TS).over(before))
         prev = self.newest.latest(before=batch_id)
-        if prev is None:
-            flagged = rows.withColumn("late", F.lit(False))
-        else:
+        if prev is not None:
             seen = prev.select(*[F.col(k).alias(f"_seen_{k}") for k in self.keys],
                                F.col(TS).alias("_newest"))
             match = None
             for k in self.keys:
                 cond = F.col(k).eqNullSafe(F.col(f"_seen_{k}"))
                 match = cond if match is None else match & cond
-            flagged = (rows.join(seen, match, "left")
-                       .withColumn("late", F.coalesce(F.col(TS) < F.col("_newest"), F.lit(False)))
-                       .select(*self.keys, TS, "late"))
-        batch_max = rows.groupBy(*self.keys).agg(F.max(TS).alias(TS))
+            rows = (rows.join(seen, match, "left")
+                    .withColumn("_seen", F.greatest("_seen", "_newest")))
+        flagged = rows.withColumn("late", F.coalesce(F.col(TS) < F.col("_seen"), F.lit(False)))
+        batch_max = flagged.groupBy(*self.keys).agg(F.max(TS).alias(TS))
         newest = batch_max if prev is None else (
             prev.unionByName(batch_max).groupBy(*self.keys).agg(F.max(TS).alias(TS)))
         self.newest.commit(newest, batch_id)

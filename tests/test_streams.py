@@ -59,15 +59,45 @@ def test_capital_history_stream_matches_batch(spark, scratch_dir):
 
 
 def test_late_arrivals_flag_older_rows(spark, scratch_dir):
+    import glob
+    import time
+
+    import pyarrow.parquet as pq
+
     land = f"{scratch_dir}/land"
     raw = spark.read.parquet(f"{data_dir('odd')}/empresas.parquet")
     newest = raw.agg(F.max("carregado_em")).first()[0]
-    raw.where(F.col("carregado_em") == F.lit(newest)).write.parquet(f"{land}/empresas/a")
-    raw.where(F.col("carregado_em") < F.lit(newest)).write.parquet(f"{land}/empresas/b")
+    raw.where(F.col("carregado_em") == F.lit(newest)).coalesce(1).write.parquet(f"{land}/empresas/a")
+    time.sleep(1.5)
+    raw.where(F.col("carregado_em") < F.lit(newest)).coalesce(1).write.parquet(f"{land}/empresas/b")
     job = streams.LateArrivalsStream(spark, f"{scratch_dir}/out", "empresas")
     stream = (spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1)
               .option("recursiveFileLookup", "true").parquet(f"{land}/empresas"))
-    job.run(stream, f"{scratch_dir}/cp")
+    job.run(job.with_arrival_order(stream), f"{scratch_dir}/cp")
     row = job.totals(spark).first()
     assert row["linhas"] == raw.count()
-    assert row["atrasadas"] >= 0
+    seen, late = {}, 0
+    for folder in ("a", "b"):
+        for path in sorted(glob.glob(f"{land}/empresas/{folder}/*.parquet")):
+            table = pq.read_table(path).to_pylist()
+            for r in table:
+                key = (r["cnpj_basico"] or "").strip(" \u00a0") if r["cnpj_basico"] is not None else None
+                stamp = r["carregado_em"]
+                if key in seen and stamp < seen[key]:
+                    late += 1
+                seen[key] = max(seen.get(key, stamp), stamp)
+    assert row["atrasadas"] == late
+
+
+def test_late_rows_within_one_file(spark, scratch_dir):
+    # Made-up rows: a key re-sent at an older stamp after a newer one.
+    import datetime as dt
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    rows = [("001", "A", None, None, None, None, None, t2), ("001", "A", None, None, None, None, None, t1),
+            ("002", "B", None, None, None, None, None, t1), ("002", "B", None, None, None, None, None, t2)]
+    schema = spark.read.parquet(f"{data_dir('odd')}/empresas.parquet").schema
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch_dir}/land/empresas")
+    job = streams.LateArrivalsStream(spark, f"{scratch_dir}/out", "empresas")
+    job.run(job.with_arrival_order(streams.raw_stream(spark, f"{scratch_dir}/land", "empresas")),
+            f"{scratch_dir}/cp")
+    assert job.totals(spark).first()["atrasadas"] == 1

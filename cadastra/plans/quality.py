@@ -150,6 +150,15 @@ FAMILIES = [
 ]
 
 
+# Models the checks read, upstream first, so that pinning each one builds
+# on the already pinned models it depends on.
+CHECKED_MODELS = [
+    "stg_empresas", "stg_estabelecimentos", "stg_socios", "stg_simples", "stg_cnaes",
+    "stg_naturezas", "stg_enrichment", "dim_cnae", "dim_natureza_juridica", "dim_empresa",
+    "active_companies_fact",
+]
+
+
 def quality_report(reg: Registry) -> DataFrame:
     """All 38 checks with failures and pass / warn / error status."""
     parts = [fn(reg, name).withColumn("status", q.grade(F.col("failures")))

@@ -42,6 +42,17 @@ class Registry:
                   params: RunParams | None = None) -> "Registry":
         return cls(read_all_raw(spark, root), params)
 
+    def pin(self, names: list[str]) -> "Registry":
+        """Compute the named models once and keep them in the shared
+        checkpoint folder, so that many checks or reports reading the same
+        model do not recompute it. Returns self."""
+        from cadastra.sources.workspace import checkpoint_root
+
+        checkpoint_root(self.raw["empresas"].sparkSession)
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+        return self
+
     @property
     def _audit(self):
         return self.params.run_at, self.params.run_id

@@ -263,3 +263,31 @@ def load_report(raw: dict[str, DataFrame]) -> DataFrame:
             F.count_if(is_blank(first)).alias("chaves_vazias"),
         ).select(F.lit(table).alias("tabela"), "carregado_em", "linhas", "chaves_vazias"))
     return union_all(parts)
+
+
+SEGMENT_COLUMNS = [KEY, "razao_social", "uf", "cod_cnae_principal", "cod_porte",
+                   "data_inicio_atividade"]
+
+
+def write_fact_layout(fact: DataFrame, path: str) -> None:
+    """Store the fact by opening month, rows ordered by state, activity and
+    size inside each file, so segment questions prune months and skip row
+    groups."""
+    from cadastra.sources.files import write_monthly
+
+    write_monthly(fact, path, "data_inicio_atividade", ["uf", "cod_cnae_principal", "cod_porte"])
+
+
+def segment_from_layout(spark, path: str, since: dt.date | None, uf: str, cnae: str) -> DataFrame:
+    """The segment question over a stored fact layout: the month filter
+    prunes partitions before any file is opened, the state and activity
+    filters are pushed into the Parquet scan, and only six columns are
+    read."""
+    if since is None:
+        raise ValueError("segment needs a 'since' date")
+    first_month = since.replace(day=1)
+    stored = spark.read.parquet(path)
+    return stored.where(
+        (F.col("mes") >= F.lit(first_month)) & (F.col("data_inicio_atividade") >= F.lit(since))
+        & (F.col("uf") == F.lit(uf)) & (F.col("cod_cnae_principal") == F.lit(cnae))
+    ).select(*SEGMENT_COLUMNS)

@@ -140,22 +140,22 @@ def capital_changes_by_month(spark: SparkSession, root: str) -> DataFrame:
 # Quality checks
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
     """Uniqueness of the ten declared key columns."""
-    return quality.check_unique(_registry(spark, root).pin(quality.CHECKED_MODELS))
+    return quality.check_unique(_registry(spark, root).pin(quality.models_to_pin(["check_unique"])))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Not-null checks on the thirteen declared columns."""
-    return quality.check_not_null(_registry(spark, root).pin(quality.CHECKED_MODELS))
+    return quality.check_not_null(_registry(spark, root).pin(quality.models_to_pin(["check_not_null"])))
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     """Domain checks on five code columns."""
-    return quality.check_accepted_values(_registry(spark, root).pin(quality.CHECKED_MODELS))
+    return quality.check_accepted_values(_registry(spark, root).pin(quality.models_to_pin(["check_accepted_values"])))
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
     """Referential checks on four foreign keys."""
-    return quality.check_relationships(_registry(spark, root).pin(quality.CHECKED_MODELS))
+    return quality.check_relationships(_registry(spark, root).pin(quality.models_to_pin(["check_relationships"])))
 
 
 def check_unique_combination(spark: SparkSession, root: str) -> DataFrame:
@@ -165,12 +165,12 @@ def check_unique_combination(spark: SparkSession, root: str) -> DataFrame:
 
 def check_expressions(spark: SparkSession, root: str) -> DataFrame:
     """Row predicates on capital and partner identification."""
-    return quality.check_expressions(_registry(spark, root).pin(quality.CHECKED_MODELS))
+    return quality.check_expressions(_registry(spark, root).pin(quality.models_to_pin(["check_expressions"])))
 
 
 def check_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Range checks on the fact's counts."""
-    return quality.check_ranges(_registry(spark, root).pin(quality.CHECKED_MODELS))
+    return quality.check_ranges(_registry(spark, root).pin(quality.models_to_pin(["check_ranges"])))
 
 
 def partnerships_without_partners(spark: SparkSession, root: str) -> DataFrame:
@@ -182,7 +182,8 @@ def partnerships_without_partners(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """All 38 declared checks, graded pass / warn / error."""
-    return quality.quality_report(_registry(spark, root).pin(quality.CHECKED_MODELS))
+    return quality.quality_report(_registry(spark, root).pin(
+        quality.models_to_pin(list(quality.FAMILY_DECLARATIONS), quality.RULE_MODELS)))
 
 
 # Reports

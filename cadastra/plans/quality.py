@@ -159,6 +159,28 @@ CHECKED_MODELS = [
 ]
 
 
+FAMILY_DECLARATIONS = {
+    "check_unique": [m for m, _ in UNIQUE],
+    "check_not_null": [m for m, _ in NOT_NULL],
+    "check_accepted_values": [m for m, _, _ in ACCEPTED_VALUES],
+    "check_relationships": [m for r in RELATIONSHIPS for m in (r[0], r[2])],
+    "check_unique_combination": [m for m, _ in UNIQUE_COMBINATIONS],
+    "check_expressions": [m for m, _, _ in EXPRESSIONS],
+    "check_ranges": [m for m, *_ in RANGES],
+}
+
+
+# Models the business rule reads, besides the declarations.
+RULE_MODELS = ["active_companies_fact", "dim_natureza_juridica"]
+
+
+def models_to_pin(families: list[str], extra: list[str] = ()) -> list[str]:
+    """Models read two or more times by the given check families (and any
+    ``extra`` readers), upstream first: worth computing once and keeping."""
+    refs = [m for f in families for m in FAMILY_DECLARATIONS[f]] + list(extra)
+    return [m for m in CHECKED_MODELS if refs.count(m) >= 2]
+
+
 def quality_report(reg: Registry) -> DataFrame:
     """All 38 checks with failures and pass / warn / error status."""
     parts = [fn(reg, name).withColumn("status", q.grade(F.col("failures")))

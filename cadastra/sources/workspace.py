@@ -5,7 +5,8 @@ not give one, ``fresh_dir`` makes a new, uniquely named folder under the
 folder named by ``spark.checkpoint.dir`` (a location every executor can
 reach). Only when the session names none does it fall back to a new
 temporary folder and register it as the checkpoint dir, which is what a
-single-machine session needs.
+single-machine session needs; on a cluster it raises an error instead,
+because executors cannot see each other's temporary folders.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -26,6 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="cadastra-checkpoints-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
@@ -37,6 +40,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh shared folder and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but the copy is columnar, so later
+    readers fetch only the columns they use.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

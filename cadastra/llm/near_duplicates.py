@@ -9,12 +9,14 @@ Jaccard similarity (a little more, because compressed registers can collide).
 2. Registers are grouped into bands; nodes that share a band are candidates.
    With 42 bands of 6 registers a pair at similarity 0.85 is missed with
    probability below 1e-8.
-3. In each band's bucket the most connected nodes act as hubs: every other
-   member is compared with them, not with everyone. Buckets whose members are
-   not yet all in one component go on to the next round with more hubs, until
-   each pair is either connected or compared. A large group of near copies of
-   one text is thus settled with one comparison per copy.
-4. The register agreement, corrected for collisions, drops hopeless pairs; the
+3. The most connected node of each band's bucket acts as its hub: the other
+   members are compared with it, not with everyone. That joins a large group of
+   near copies of one text with one comparison per copy.
+4. Buckets whose members are still in several components may hide further
+   links. Their nodes are compared through their rarest shingles: two sets as
+   similar as wanted must share one of them. Edits make rare shingles, so even
+   thousands of texts that are almost similar enough yield few candidates.
+5. The register agreement, corrected for collisions, drops hopeless pairs; the
    rest are compared on their full shingle sets.
 """
 
@@ -36,7 +38,6 @@ BAND = 6
 MANTISSA = 10
 SHINGLE = 3
 MIN_SIMILARITY = 85  # percent
-HUBS_GROW_BY = 16
 
 SKETCH = "struct<n_shingles: bigint, node: binary, registers: binary>"
 SKETCH_ARROW = pa.struct([("n_shingles", pa.int64()), ("node", pa.binary()),
@@ -140,69 +141,98 @@ def _similar(left: Column, right: Column, size: int, percent: int) -> Column:
     return F.arrow_udf(lambda a, b: test(a, b), "boolean")(left, right)
 
 
-def _hubs(members: DataFrame, per_band: int) -> DataFrame:
-    """The nodes of each band that the others are compared with this time:
-    first the most connected one, later one for each of ``per_band`` slots,
-    chosen outside the component of the most connected."""
-    rank = F.max(F.struct("score", "node", "component"))
-    top = members.groupBy("band").agg(rank.alias("hub"))
-    if per_band > 1:
-        main = top.select("band", F.col("hub.component").alias("main"))
-        slot = F.pmod(F.xxhash64("node"), F.lit(per_band))
-        top = (members.join(main, "band").where(F.col("component") != F.col("main"))
-               .groupBy("band", slot.alias("slot")).agg(rank.alias("hub")))
-    return top.select("band", F.col("hub.node").alias("hub"),
-                      F.col("hub.component").alias("hub_component"))
+def _hub_pairs(members: DataFrame) -> DataFrame:
+    """Every member of a band with the band's most connected node."""
+    hubs = members.groupBy("band").agg(F.max(F.struct("score", "node", "size")).alias("hub"))
+    fits = 100 * F.least("size", "hub.size") >= F.col("percent") * F.greatest("size", "hub.size")
+    return (members.join(hubs, "band").where(fits & (F.col("node") != F.col("hub.node")))
+            .select(F.col("hub.node").alias("hub"), "node").distinct())
 
 
-def _links(documents: DataFrame, sketches: DataFrame, text: str, size: int,
-           percent: int) -> DataFrame | None:
+def _rare_pairs(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs of different components that may be similar, found by prefixes.
+
+    Each node's shingles are put in order of rarity. If the first one that two
+    sets share is the i-th of a set of n, they share at most n - i + 1, which
+    bounds the size of the other set from above (``reach``). Only shingles whose
+    reach still allows some partner are matched.
+    """
+    words = WordHashes()
+
+    def split(values: pa.Array) -> pa.Array:
+        return pa.array([shingles(spaced_words(v.as_py()), size, words).view(np.int64)
+                         for v in values], pa.list_(pa.int64()))
+
+    rows = store(texts.select("node", "component", "size", F.explode(
+        F.arrow_udf(lambda values: split(values), "array<bigint>")("text")).alias("shingle")),
+        "divided-shingles")
+    common = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    # A shingle of one node only matches nothing, but keeps its place in the order.
+    order = F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle")))
+    first = (F.col("size") - F.ceil(F.col("size") * percent / 100) + 1).cast("int")
+    placed = (rows.join(common, "shingle", "left").groupBy("node", "component", "size")
+              .agg(order.alias("order"))
+              .select("node", "component", "size",
+                      F.posexplode(F.slice("order", F.lit(1), first)).alias("before", "entry"))
+              .where("entry.n > 1"))
+    reach = F.floor((F.col("size") - F.col("before")) * (100 + percent) / percent) - F.col("size")
+    placed = store(placed.select("node", "component", "size", "entry.shingle", reach.alias("reach")),
+                   "rare-shingles")
+    least = placed.groupBy("shingle").agg(F.min("size").alias("least"))
+    useful = placed.join(least, "shingle").where("reach >= least").drop("least")
+    divided = (useful.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b"))
+               .where("a != b").select("shingle"))
+    useful = store(useful.join(divided, "shingle", "left_semi"), "useful-shingles")
+    a, b = useful.alias("a"), useful.alias("b")
+    return (a.join(b, F.expr("""a.shingle = b.shingle and a.component != b.component
+                               and (a.size, a.node) < (b.size, b.node)
+                               and b.size <= a.reach and a.size <= b.reach"""))
+            .select(F.col("a.node").alias("hub"), F.col("b.node").alias("node")).distinct())
+
+
+def _links(documents: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
     """Verified links whose components are those of all links."""
     nodes = (sketches.where(F.col("node").isNotNull()).groupBy("node")
-             .agg(F.min("text_key").alias("text_key"), F.min("registers").alias("registers")))
-    rows = nodes.select("node", F.explode(_bands(F.col("registers"))).alias("band"))
+             .agg(F.min("text_key").alias("text_key"), F.min("registers").alias("registers"),
+                  F.min("n_shingles").alias("size")))
+    rows = nodes.select("node", "size", F.explode(_bands(F.col("registers"))).alias("band"))
     shared = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     rows = store(rows.join(shared, "band"), "shared-bands")
     score = rows.groupBy("node").agg(F.sum("n").alias("score"))
-    members = store(rows.join(score, "node").withColumn("component", F.col("node")), "band-members")
-    keys = nodes.join(score.select("node"), "node", "left_semi")
-    keys = store(keys, "sketched-nodes")
-    texts = documents.select(F.md5(text).alias("text_key"), F.col(text).alias("text"))
-    links = None
-    per_band = 1
-    while members.limit(1).count():
-        hubs = store(_hubs(members, per_band), "hubs")
-        pairs = (members.join(hubs, "band").where(F.col("component") != F.col("hub_component"))
-                 .select("hub", "node").distinct()
-                 .join(keys.select(F.col("node").alias("hub"), F.col("text_key").alias("hub_key"),
-                                   F.col("registers").alias("hub_registers")), "hub")
-                 .join(keys, "node")
-                 .where(_may_reach(F.col("hub_registers"), F.col("registers"), percent))
-                 .select("hub", "node", "hub_key", "text_key"))
-        pairs = store(pairs, "candidate-pairs")
-        wanted = pairs.select("text_key").union(pairs.select("hub_key")).distinct()
-        found = store(texts.join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"]),
-                      "candidate-texts")
-        new = (pairs.join(found.select(F.col("text_key").alias("hub_key"),
-                                       F.col("text").alias("hub_text")), "hub_key")
-               .join(found, "text_key")
-               .where(_similar(F.col("hub_text"), F.col("text"), size, percent))
-               .select("hub", "node"))
-        links = store(new if links is None else links.union(new), "similar-pairs")
-        component = connected_components(links, "hub", "node").select(
-            F.col("vertex").alias("node"), F.col("label").alias("joined"))
-        # A hub has met all others of its band; the rest must agree or go on.
-        members = store(members.join(hubs.select("band", F.col("hub").alias("node")),
-                                     ["band", "node"], "left_anti")
-                        .join(component, "node", "left")
-                        .select("band", "node", "score",
-                                F.coalesce("joined", "node").alias("component")), "band-rest")
-        divided = (members.groupBy("band")
-                   .agg(F.min("component").alias("least"), F.max("component").alias("most"))
-                   .where(F.col("least") != F.col("most")).select("band"))
-        members = store(members.join(divided, "band", "left_semi"), "divided-bands")
-        per_band *= HUBS_GROW_BY
-    return links
+    members = store(rows.join(score, "node").withColumn("percent", F.lit(percent)), "band-members")
+    keys = store(nodes.join(score.select("node"), "node", "left_semi"), "sketched-nodes")
+    texts = documents.select(F.md5("text").alias("text_key"), "text")
+
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        return store(texts.join(wanted.distinct(), "text_key", "left_semi")
+                     .dropDuplicates(["text_key"]), "candidate-texts")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        hub = keys.select(F.col("node").alias("hub"), F.col("text_key").alias("hub_key"),
+                          F.col("registers").alias("hub_registers"))
+        pairs = store(pairs.join(hub, "hub").join(keys, "node")
+                      .where(_may_reach(F.col("hub_registers"), F.col("registers"), percent))
+                      .select("hub", "node", "hub_key", "text_key"), "candidate-pairs")
+        found = texts_of(pairs.select("text_key").union(pairs.select("hub_key")))
+        hub_texts = found.select(F.col("text_key").alias("hub_key"), F.col("text").alias("hub_text"))
+        return store(pairs.join(hub_texts, "hub_key").join(found, "text_key")
+                     .where(_similar(F.col("hub_text"), F.col("text"), size, percent))
+                     .select("hub", "node"), "similar-pairs")
+
+    links = verified(_hub_pairs(members))
+    component = connected_components(links, "hub", "node").select(
+        F.col("vertex").alias("node"), F.col("label").alias("joined"))
+    members = store(members.join(component, "node", "left").select(
+        "band", "node", F.coalesce("joined", "node").alias("component")), "joined-members")
+    divided = (members.groupBy("band")
+               .agg(F.min("component").alias("a"), F.max("component").alias("b"),
+                    F.count("*").alias("n"))
+               .where("a != b and n > 2").select("band"))  # a pair has just been compared
+    rest = (members.join(divided, "band", "left_semi").select("node", "component").distinct()
+            .join(keys.select("node", "text_key", "size"), "node"))
+    rest = store(rest, "divided-nodes")
+    rest = rest.join(texts_of(rest.select("text_key")), "text_key")
+    return links.union(verified(_rare_pairs(rest, size, percent)))
 
 
 def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -223,13 +253,10 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     sketches = store(own.select("doc_id", F.md5("text").alias("text_key"),
                                 _sketch(F.col("text"), shingle).alias("s"))
                      .select("doc_id", "text_key", "s.*"), "sketches")
-    links = _links(own, sketches, "text", shingle, percent)
+    links = _links(own, sketches, shingle, percent)
     rows = sketches.select("doc_id", "n_shingles", "node")
-    if links is None:
-        component = rows.select("node", F.col("node").alias("component")).limit(0)
-    else:
-        component = connected_components(links, "hub", "node").select(
-            F.col("vertex").alias("node"), F.col("label").alias("component"))
+    component = connected_components(links, "hub", "node").select(
+        F.col("vertex").alias("node"), F.col("label").alias("component"))
     rows = rows.join(component, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     least = (rows.where(F.col("component").isNotNull()).groupBy("component")

@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadastra.llm import decontamination, line_templates, mixing, near_duplicates, quality
+from cadastra.llm import (
+    decontamination,
+    licences,
+    line_templates,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality,
+    repeated_passages,
+    url_filters,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -35,3 +45,23 @@ def documents_without_templates(spark: SparkSession, root: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """The training mixture: documents repeated by their source's target rate, shuffled."""
     return mixing.mix_sources(_table(spark, root, "documents"))
+
+
+def judged_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Which web pages the URL rules allow, aliases included."""
+    return url_filters.judge_urls(_table(spark, root, "pages"))
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """The licences stated in each document, and where."""
+    return licences.scan_licences(_table(spark, root, "documents"))
+
+
+def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document, and terms that give it away."""
+    return personal_data.personal_data_report(_table(spark, root, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages that occur elsewhere too."""
+    return repeated_passages.remove_repeated_passages(_table(spark, root, "documents")).drop("kept")

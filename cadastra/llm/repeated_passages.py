@@ -143,6 +143,7 @@ def _strings(text: Column, runs: Column) -> Column:
                        "array<struct<start: bigint, string: bigint>>")(text, runs)
 
 
+CUT_COLUMNS = ["n_removed", "n_spans", "kept", "kept_sha256"]
 CUT = "struct<n_removed: bigint, n_spans: bigint, kept: string, kept_sha256: string>"
 
 
@@ -175,7 +176,7 @@ def _recurring(rows: DataFrame, key: str, place: str) -> DataFrame:
 
 
 def _repeats(own: DataFrame) -> DataFrame:
-    """``(text_key, cut)`` of the distinct texts with repeated strings."""
+    """The distinct texts with repeated strings, and what is left of them."""
     anchors = store(own.select("text_key", F.explode(_anchors(F.col("text"))).alias("a"))
                     .select("text_key", "a.*"), "anchors")
     shared = (anchors.join(_recurring(anchors, "anchor", "place"), "anchor", "left_semi")
@@ -204,7 +205,9 @@ def _repeats(own: DataFrame) -> DataFrame:
     spans = (matched.select("text_key", "start", (F.col("start") + LENGTH).alias("end"))
              .union(runs.where("whole").select("text_key", "cover", F.col("cover") + LENGTH + RUN - 1))
              .groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    return texts.join(spans, "text_key").select("text_key", _cut(F.col("text"), F.col("spans")).alias("cut"))
+    return (texts.join(spans, "text_key")
+            .select("text_key", _cut(F.col("text"), F.col("spans")).alias("cut"))
+            .select("text_key", *[F.col(f"cut.{c}").alias(f"cut_{c}") for c in CUT_COLUMNS]))
 
 
 def remove_repeated_passages(documents: DataFrame, doc_id: str = "doc_id",
@@ -219,18 +222,20 @@ def remove_repeated_passages(documents: DataFrame, doc_id: str = "doc_id",
     value = F.coalesce(F.col(text), F.lit(""))
     own = documents.select(F.col(doc_id).alias("doc_id"), F.unhex(F.md5(value)).alias("text_key"),
                            value.alias("text"))
-    rows = own.withColumn("n_bytes", F.octet_length("text").cast("bigint"))
+    # Digests are taken first, so that texts are shuffled only if ``kept`` is used.
+    rows = own.withColumns({"n_bytes": F.octet_length("text").cast("bigint"),
+                            "sha256": F.sha2("text", 256)})
     copied = (rows.where(F.col("n_bytes") >= LENGTH).groupBy("text_key").agg(F.count("*").alias("n"))
               .where("n > 1").select("text_key", F.lit(True).alias("copied")))
     found = (rows.join(copied, "text_key", "left")
-             .join(store(_repeats(own), "cut-texts"), "text_key", "left"))
+             .join(_repeats(own), "text_key", "left"))
     gone = F.col("copied").isNotNull()
 
     def either(all_gone: Column, part: str, nothing_gone: Column) -> Column:
-        return F.when(gone, all_gone).otherwise(F.coalesce(F.col(f"cut.{part}"), nothing_gone)).alias(part)
+        return F.when(gone, all_gone).otherwise(F.coalesce(F.col(f"cut_{part}"), nothing_gone)).alias(part)
 
     none = F.lit(0).cast("bigint")
     return found.select("doc_id", "n_bytes", either(F.col("n_bytes"), "n_removed", none),
                         either(F.lit(1).cast("bigint"), "n_spans", none),
-                        either(F.sha2(F.lit(""), 256), "kept_sha256", F.sha2("text", 256)),
+                        either(F.sha2(F.lit(""), 256), "kept_sha256", F.col("sha256")),
                         either(F.lit(""), "kept", F.col("text")))

@@ -14,7 +14,7 @@ from cadastra.functions.text import _col, strip_spaces
 
 # A plain signed decimal: digits with an optional fractional part, no
 # exponent and no thousands separator.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 AMOUNT_TYPE = "decimal(18,2)"
 

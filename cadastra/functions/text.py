@@ -36,13 +36,21 @@ def blank_to_null(c: Column | str) -> Column:
     return F.when(s != F.lit(""), s)
 
 
+def upper_by_letter(c: Column | str) -> Column:
+    """Upper-case letter by letter: one whose upper case takes several letters,
+    like the sharp s, stays as it is, so the length never changes."""
+    s = _col(c)
+    letters = F.transform(F.split(s, ""), lambda x: F.when(F.length(F.upper(x)) == 1, F.upper(x)).otherwise(x))
+    return F.when(F.length(F.upper(s)) == F.length(s), F.upper(s)).otherwise(F.array_join(letters, ""))
+
+
 def clean_text(c: Column | str) -> Column:
     """Fold whitespace runs to one space, strip, upper-case; empty is NULL.
 
     Accented letters are kept (upper-cased one for one).
     """
     folded = F.regexp_replace(_col(c), WHITESPACE_RUN, " ")
-    s = F.upper(strip_spaces(folded))
+    s = upper_by_letter(strip_spaces(folded))
     return F.when(s != F.lit(""), s)
 
 

@@ -14,8 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadastra.sources.workspace import checkpoint_root
+
 
 def _checkpoint(df: DataFrame) -> DataFrame:
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

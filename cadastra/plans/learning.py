@@ -104,16 +104,16 @@ def activity_from_name(rows: DataFrame) -> DataFrame:
     """
     train = rows.where(~held_out())
     test = rows.where(held_out())
-    stages = [
+    words = Pipeline(stages=[
         RegexTokenizer(inputCol="nome_fantasia", outputCol="words", pattern=r"\s+",
                        toLowercase=True),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 12, binary=True),
-        StringIndexer(inputCol="secao_real", outputCol="label", handleInvalid="skip"),
-        LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                           regParam=0.02, maxIter=40),
-    ]
-    model = Pipeline(stages=stages).fit(train)
-    labels = model.stages[2].labels
-    scored = model.transform(test)
-    to_section = IndexToString(inputCol="prediction", outputCol="secao_prevista", labels=labels)
+        HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 16, binary=True),
+    ]).fit(train)
+    # Labels are indexed for training only: a section seen first in held-out rows
+    # cannot be predicted, but its rows are scored like all others.
+    index = StringIndexer(inputCol="secao_real", outputCol="label").fit(train)
+    model = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
+                               regParam=0.02, maxIter=40).fit(index.transform(words.transform(train)))
+    scored = model.transform(words.transform(test))
+    to_section = IndexToString(inputCol="prediction", outputCol="secao_prevista", labels=index.labels)
     return to_section.transform(scored).select("cnpj", "secao_real", "secao_prevista")

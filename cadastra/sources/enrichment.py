@@ -24,8 +24,11 @@ def flatten_enrichment(responses: DataFrame) -> DataFrame:
     is the ``code`` of the first ``atividade_principal`` element, NULL
     when the list is absent or empty. Values are not trimmed.
     """
-    v = F.try_parse_json(F.col("body"))
-    parsed = responses.select("cnpj_basico", "carregado_em", v.alias("_v"))
+    # Inside brackets, text after the object makes the whole invalid, or a longer list.
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    values = F.try_variant_get(whole, "$", "array<variant>")
+    parsed = responses.select("cnpj_basico", "carregado_em",
+                              F.when(F.size(values) == 1, F.get(values, 0)).alias("_v"))
     is_object = F.schema_of_variant(F.col("_v")).startswith("OBJECT")
 
     def field(path: str):

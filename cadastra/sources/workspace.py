@@ -76,6 +76,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     """Rename within one file system (an atomic commit on HDFS)."""
     p, fs = _fs(spark, src)

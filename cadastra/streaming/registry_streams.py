@@ -26,21 +26,22 @@ from cadastra.operators.relational import dedup_latest, stamp_audit
 from cadastra.plans import staging
 from cadastra.plans.capital_history import CHECKED, HISTORY_COLUMNS, capital_source
 from cadastra.sources.tables import NATURAL_KEYS, raw_schema
-from cadastra.sources.workspace import list_dirs, path_exists, rename_path
+from cadastra.sources.workspace import is_folder, list_dirs, path_exists, rename_path
 
 TS = "carregado_em"
 
 
 def raw_stream(spark: SparkSession, root: str, name: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the raw table ``name`` landing under ``root``: either the
-    files of the folder ``root/name`` or the file ``root/name.parquet``."""
+    """Stream the raw table ``name`` landing under ``root``: the files of the
+    folder ``root/name`` or ``root/name.parquet``, or one file of that name."""
     reader = spark.readStream.schema(raw_schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder = f"{root.rstrip('/')}/{name}"
-    if path_exists(spark, folder) and not path_exists(spark, f"{folder}.parquet"):
-        return reader.parquet(folder)
+    for path in (f"{folder}.parquet", folder):
+        if is_folder(spark, path):
+            return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 

@@ -105,22 +105,27 @@ def _terms_near(text: Column, entity: Column) -> Column:
 
 def _revealing(near: DataFrame, documents: DataFrame, text: str) -> DataFrame:
     """``(entity, term)`` pairs in which the term gives the entity away."""
-    pairs = (near.select("entity", "term", "text_key").distinct().groupBy("entity", "term")
-             .agg(F.count("*").alias("n_both")).where(F.col("n_both") >= MIN_TEXTS))
+    total = F.lit(float(max(2, documents.count())))
+
+    def reveals(n_term: Column) -> Column:
+        shared = F.log(total * F.col("n_both") / (n_term * F.col("n_entity")))
+        return shared >= DISCLOSURE * F.log(total / F.col("n_entity"))
+
+    def texts_with(*columns: str, name: str) -> DataFrame:
+        return near.select(*columns, "text_key").distinct().groupBy(*columns).agg(F.count("*").alias(name))
+
+    # A term is in at least as many texts as it is near entities in, which rules
+    # out common words before the corpus is searched for the others.
+    pairs = (texts_with("entity", "term", name="n_both").where(F.col("n_both") >= MIN_TEXTS)
+             .join(texts_with("entity", name="n_entity"), "entity")
+             .join(texts_with("term", name="n_near"), "term").where(reveals(F.col("n_near"))))
     pairs = store(pairs, "entity-terms")
-    holders = (near.join(pairs.select("entity").distinct(), "entity", "left_semi")
-               .select("entity", "text_key").distinct().groupBy("entity")
-               .agg(F.count("*").alias("n_entity")))
     words = documents.select(F.md5(text).alias("text_key"), F.explode(F.array_distinct(
         F.split(F.lower(text), r"[^\p{L}]+"))).alias("term"))
     wanted = pairs.select("term").distinct().withColumn("wanted", F.lit(True))
     spread = (with_lookup(words, wanted, ["term"]).where("wanted").select("term", "text_key")
               .distinct().groupBy("term").agg(F.count("*").alias("n_term")))
-    total = F.lit(float(max(2, documents.count())))
-    information = F.log(total / F.col("n_entity"))
-    shared = F.log(total * F.col("n_both") / (F.col("n_term") * F.col("n_entity")))
-    return (pairs.join(holders, "entity").join(spread, "term")
-            .where(shared >= DISCLOSURE * information).select("entity", "term"))
+    return pairs.join(spread, "term").where(reveals(F.col("n_term"))).select("entity", "term")
 
 
 def personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -20,6 +20,7 @@ from cadastra.plans import (
     daily,
     incremental,
     learning,
+    load_step,
     marts,
     ownership,
     quality,
@@ -30,7 +31,7 @@ from cadastra.plans import (
 from cadastra.plans.registry import Registry, RunParams
 from cadastra.sources import files
 from cadastra.sources.tables import LAYOUTS, read_all_raw, read_raw
-from cadastra.sources.workspace import fresh_dir
+from cadastra.sources.workspace import fresh_dir, store
 from cadastra.streaming import registry_streams as streams
 
 
@@ -429,6 +430,26 @@ def active_companies_retracting(spark: SparkSession, root: str) -> DataFrame:
     return incremental.Replay(read_all_raw(spark, root)).fact(retract_inactive=True)
 
 
+def daily_load_step(spark: SparkSession, root: str) -> DataFrame:
+    """The stored fact after the newest load of establishments, applied by
+    itself to tables that hold all loads before it."""
+    raw = read_all_raw(spark, root)
+    load = raw["estabelecimentos"].agg(F.max("carregado_em")).first()[0]
+    tables = load_step.RegistryStore(spark, fresh_dir(spark, "registry"))
+    load_step.start_store(tables, raw, load)
+    load_step.apply_load(tables, raw, load)
+    return tables.fact()
+
+
+def capital_history_apply(spark: SparkSession, root: str) -> DataFrame:
+    """The capital history after merging the newest load of companies into it."""
+    companies = read_raw(spark, root, "empresas")
+    load = companies.agg(F.max("carregado_em")).first()[0]
+    history = capital_history.capital_history(companies.where(F.col("carregado_em") < F.lit(load)))
+    newest = companies.where(F.col("carregado_em") == F.lit(load))
+    return store(capital_history.merge_company_load(history, newest, load), "capital-history")
+
+
 # Loads applied one at a time with persisted state
 RESTART_AFTER_LOADS = 100
 

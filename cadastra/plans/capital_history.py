@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 
 from cadastra.functions.parse import parse_amount, utc_month
 from cadastra.functions.text import clean_text, strip_spaces
-from cadastra.operators.history import versions_as_of, versions_between, versions_from_loads
-from cadastra.operators.relational import drop_blank_keys
+from cadastra.operators.history import (
+    scd2_apply,
+    versions_as_of,
+    versions_between,
+    versions_from_loads,
+)
+from cadastra.operators.relational import dedup_latest, drop_blank_keys
 
 KEY = "cnpj_basico"
 CHECKED = ["capital_social", "cod_porte"]
@@ -38,6 +43,15 @@ def capital_history(raw_companies: DataFrame) -> DataFrame:
         *HISTORY_COLUMNS)
 
 
+def merge_company_load(history: DataFrame, companies: DataFrame, load) -> DataFrame:
+    """The history after the raw company rows of one load, stamped ``load``.
+
+    Merging the same load again changes nothing.
+    """
+    source = dedup_latest(capital_source(companies), [KEY]).drop("carregado_em")
+    return scd2_apply(history, source, KEY, CHECKED, load).select(*HISTORY_COLUMNS)
+
+
 def history_as_of(history: DataFrame, t) -> DataFrame:
     """Capital and size in force at instant ``t``: at most one row per root."""
     return versions_as_of(history, t).select(

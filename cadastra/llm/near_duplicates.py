@@ -18,6 +18,9 @@ Jaccard similarity (a little more, because compressed registers can collide).
    thousands of texts that are almost similar enough yield few candidates.
 5. The register agreement, corrected for collisions, drops hopeless pairs; the
    rest are compared on their full shingle sets.
+
+Aggregates per band or component are stored before they are joined back: only
+then can adaptive execution split the join where one key holds many rows.
 """
 
 from __future__ import annotations
@@ -143,7 +146,8 @@ def _similar(left: Column, right: Column, size: int, percent: int) -> Column:
 
 def _hub_pairs(members: DataFrame) -> DataFrame:
     """Every member of a band with the band's most connected node."""
-    hubs = members.groupBy("band").agg(F.max(F.struct("score", "node", "size")).alias("hub"))
+    hubs = store(members.groupBy("band").agg(F.max(F.struct("score", "node", "size")).alias("hub")),
+                 "band-hubs")
     fits = 100 * F.least("size", "hub.size") >= F.col("percent") * F.greatest("size", "hub.size")
     return (members.join(hubs, "band").where(fits & (F.col("node") != F.col("hub.node")))
             .select(F.col("hub.node").alias("hub"), "node").distinct())
@@ -196,7 +200,7 @@ def _links(documents: DataFrame, sketches: DataFrame, size: int, percent: int) -
              .agg(F.min("text_key").alias("text_key"), F.min("registers").alias("registers"),
                   F.min("n_shingles").alias("size")))
     rows = nodes.select("node", "size", F.explode(_bands(F.col("registers"))).alias("band"))
-    shared = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = store(rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band-counts")
     rows = store(rows.join(shared, "band"), "shared-bands")
     score = rows.groupBy("node").agg(F.sum("n").alias("score"))
     members = store(rows.join(score, "node").withColumn("percent", F.lit(percent)), "band-members")
@@ -228,7 +232,7 @@ def _links(documents: DataFrame, sketches: DataFrame, size: int, percent: int) -
                .agg(F.min("component").alias("a"), F.max("component").alias("b"),
                     F.count("*").alias("n"))
                .where("a != b and n > 2").select("band"))  # a pair has just been compared
-    rest = (members.join(divided, "band", "left_semi").select("node", "component").distinct()
+    rest = (members.join(store(divided, "divided-bands"), "band", "left_semi").select("node", "component").distinct()
             .join(keys.select("node", "text_key", "size"), "node"))
     rest = store(rest, "divided-nodes")
     rest = rest.join(texts_of(rest.select("text_key")), "text_key")
@@ -261,7 +265,7 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
         "component", F.coalesce("component", "node"))
     least = (rows.where(F.col("component").isNotNull()).groupBy("component")
              .agg(F.min("doc_id").alias("least")))
-    return (rows.join(least, "component", "left")
+    return (rows.join(store(least, "least-ids"), "component", "left")
             .select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 

@@ -205,21 +205,18 @@ def _links(documents: DataFrame, sketches: DataFrame, size: int, percent: int) -
     score = rows.groupBy("node").agg(F.sum("n").alias("score"))
     members = store(rows.join(score, "node").withColumn("percent", F.lit(percent)), "band-members")
     keys = store(nodes.join(score.select("node"), "node", "left_semi"), "sketched-nodes")
-    texts = documents.select(F.md5("text").alias("text_key"), "text")
-
-    def texts_of(wanted: DataFrame) -> DataFrame:
-        return store(texts.join(wanted.distinct(), "text_key", "left_semi")
-                     .dropDuplicates(["text_key"]), "candidate-texts")
+    # Copies collapse before the shuffle; all later steps read this smaller table.
+    texts = (documents.select(F.md5("text").alias("text_key"), "text").dropDuplicates(["text_key"])
+             .join(keys.select("node", "text_key"), "text_key").select("node", "text"))
+    texts = store(texts, "node-texts")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        hub = keys.select(F.col("node").alias("hub"), F.col("text_key").alias("hub_key"),
-                          F.col("registers").alias("hub_registers"))
-        pairs = store(pairs.join(hub, "hub").join(keys, "node")
+        known = keys.select("node", "registers")
+        hubs = known.toDF("hub", "hub_registers")
+        pairs = store(pairs.join(hubs, "hub").join(known, "node")
                       .where(_may_reach(F.col("hub_registers"), F.col("registers"), percent))
-                      .select("hub", "node", "hub_key", "text_key"), "candidate-pairs")
-        found = texts_of(pairs.select("text_key").union(pairs.select("hub_key")))
-        hub_texts = found.select(F.col("text_key").alias("hub_key"), F.col("text").alias("hub_text"))
-        return store(pairs.join(hub_texts, "hub_key").join(found, "text_key")
+                      .select("hub", "node"), "candidate-pairs")
+        return store(pairs.join(texts.toDF("hub", "hub_text"), "hub").join(texts, "node")
                      .where(_similar(F.col("hub_text"), F.col("text"), size, percent))
                      .select("hub", "node"), "similar-pairs")
 
@@ -232,10 +229,9 @@ def _links(documents: DataFrame, sketches: DataFrame, size: int, percent: int) -
                .agg(F.min("component").alias("a"), F.max("component").alias("b"),
                     F.count("*").alias("n"))
                .where("a != b and n > 2").select("band"))  # a pair has just been compared
-    rest = (members.join(store(divided, "divided-bands"), "band", "left_semi").select("node", "component").distinct()
-            .join(keys.select("node", "text_key", "size"), "node"))
-    rest = store(rest, "divided-nodes")
-    rest = rest.join(texts_of(rest.select("text_key")), "text_key")
+    rest = (members.join(store(divided, "divided-bands"), "band", "left_semi")
+            .select("node", "component").distinct()
+            .join(keys.select("node", "size"), "node").join(texts, "node"))
     return links.union(verified(_rare_pairs(rest, size, percent)))
 
 

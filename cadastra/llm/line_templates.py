@@ -7,9 +7,10 @@ recurring template and is left at once; most prose ends there. In the other
 leaves a word stays in the template if enough documents have it at that place,
 and becomes a variable field otherwise.
 
-A template recurs if many different texts hold it *among different neighbours*.
-Lines shared by copies of one text keep their neighbours, so copies are left to
-document deduplication instead of being emptied.
+A template recurs if many different texts hold it *among different
+neighbours*. Neighbours are the nearest lines that do not recur themselves. They differ around a shared block,
+and are equal or missing in copies of one text, so copies are left to document
+deduplication instead of being emptied.
 """
 
 from __future__ import annotations
@@ -26,40 +27,26 @@ MIN_FIXED = 0.5
 MIN_NEIGHBOURS = 0.5
 NEIGHBOUR_CHARS = 12  # tells lines apart, but hardly sees edits in near copies
 SPACE = "[\\x20\\x09-\\x0D]+"
+WORD_WITH_DIGIT = "[^\\x20\\x09-\\x0D]*+(?<=[0-9][^\\x20\\x09-\\x0D]{0,99})"
 FIELD = "<*>"
 
 
 def _words(line: Column) -> Column:
     """The words of a line, those with digits replaced by a variable field."""
-    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(
-        line, "[^\\x20\\x09-\\x0D]*+(?<=[0-9][^\\x20\\x09-\\x0D]{0,99})", FIELD)).otherwise(line)
+    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, WORD_WITH_DIGIT, FIELD)).otherwise(line)
     return F.array_remove(F.split(masked, SPACE), "")
 
 
 def _lines(documents: DataFrame, text: str) -> DataFrame:
-    """One row per line: its text's key, number, words, leaf and neighbours."""
-    numbered = documents.select(F.md5(text).alias("text_key"), F.split(text, "\n").alias("lines"))
-    rows = numbered.select(
-        "text_key", F.transform("lines", lambda x: F.substring(x, 1, NEIGHBOUR_CHARS)).alias("starts"),
-        F.posexplode("lines").alias("number", "line"))
-    neighbours = F.xxhash64(F.get("starts", F.col("number") - 1), F.get("starts", F.col("number") + 1))
-    rows = rows.select("text_key", "number", neighbours.alias("neighbours"),
-                       _words(F.col("line")).alias("words"))
-    return (rows.where(F.size("words") >= MIN_WORDS)
-            .withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS))))
+    """One row per line with words: its text's key, number, words and leaf."""
+    rows = documents.select(F.md5(text).alias("text_key"), F.posexplode(F.split(text, "\n")).alias("number", "line"))
+    rows = rows.select("text_key", "number", _words(F.col("line")).alias("words"))
+    return (rows.where(F.size("words") > 0).withColumn("n_words", F.size("words"))
+            .withColumn("leaf", F.xxhash64("n_words", F.slice("words", 1, LEADING_WORDS))))
 
 
-def template_lines(documents: DataFrame, text: str = "text", min_documents: int = MIN_DOCUMENTS,
-                   ) -> DataFrame:
-    """``(text_key, number, template)`` of every line whose template recurs.
-
-    ``text_key`` is the MD5 of the text; repeated texts count as one document.
-    """
-    lines = _lines(documents, text)
-    busy = (lines.select("leaf", "text_key").distinct().groupBy("leaf")
-            .agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("leaf"))
-    lines = store(lines.join(store(busy, "busy-leaves"), "leaf", "left_semi")
-                  .dropDuplicates(["text_key", "number"]), "lines-in-busy-leaves")
+def _templates(lines: DataFrame, min_documents: int) -> DataFrame:
+    """``(text_key, number, n_words, template)``: each line with its template."""
     kinds = (lines.groupBy("leaf", "words").agg(F.count("*").alias("n"))
              .withColumn("kind", F.xxhash64("leaf", "words")))
     words = kinds.select("leaf", "kind", "n", F.posexplode("words").alias("place", "word"))
@@ -67,21 +54,65 @@ def template_lines(documents: DataFrame, text: str = "text", min_documents: int
              .where(F.col("n") >= min_documents).drop("n"))
     shapes = (words.join(fixed, ["leaf", "place", "word"]).groupBy("kind")
               .agg(F.sort_array(F.collect_list(F.struct("place", "word"))).alias("fixed")))
-    shaped = (lines.withColumn("kind", F.xxhash64("leaf", "words")).join(shapes, "kind")
-              .where(F.size(F.filter("fixed", lambda w: w["word"] != FIELD))
-                     >= MIN_FIXED * F.size("words"))
-              .select("text_key", "number", "neighbours",
-                      F.struct(F.size("words").alias("n_words"), "fixed").alias("shape"))
-              .withColumn("template", F.xxhash64("shape")))
-    shaped = store(shaped.drop("shape"), "shaped-lines")
-    texts = shaped.select("template", "text_key").distinct().groupBy("template").agg(
-        F.count("*").alias("n_texts"))
-    around = shaped.select("template", "neighbours").distinct().groupBy("template").agg(
-        F.count("*").alias("n_around"))
-    recurring = texts.join(around, "template").where(
-        (F.col("n_texts") >= min_documents)
-        & (F.col("n_around") >= MIN_NEIGHBOURS * F.col("n_texts"))).select("template")
-    return shaped.join(recurring, "template").select("text_key", "number", "template")
+    return (lines.withColumn("kind", F.xxhash64("leaf", "words")).join(shapes, "kind")
+            .where(F.size(F.filter("fixed", lambda w: w["word"] != FIELD)) >= MIN_FIXED * F.col("n_words"))
+            .select("text_key", "number", "n_words", F.xxhash64("n_words", "fixed").alias("template")))
+
+
+def _surroundings(documents: DataFrame, text: str, recurring: DataFrame) -> DataFrame:
+    """``(text_key, number, around)`` of recurring lines that have neighbours.
+
+    ``around`` has one hash each of the starts, middles and ends of the nearest
+    lines before and after that do not recur; a single edit changes one of them.
+    """
+    def sample(line: Column) -> Column:
+        middle = F.floor(F.length(line) / 2).cast("int") + 1
+        parts = F.array(F.hash(F.substring(line, 1, NEIGHBOUR_CHARS)),
+                        F.hash(F.substring(line, middle, F.lit(NEIGHBOUR_CHARS))),
+                        F.hash(F.right(line, F.lit(NEIGHBOUR_CHARS))))
+        return F.when(line.rlike("[^\\x20\\x09-\\x0D]"), parts)
+
+    numbers = recurring.groupBy("text_key").agg(F.collect_set("number").alias("numbers"))
+    texts = (documents.select(F.md5(text).alias("text_key"), F.transform(F.split(text, "\n"), sample).alias("samples"))
+             .join(store(numbers, "recurring-numbers"), "text_key").dropDuplicates(["text_key"]))
+    filled = F.filter(F.transform("samples", lambda s, i: F.when(s.isNotNull(), i)), lambda i: i.isNotNull())
+    own = texts.select("text_key", "samples", F.array_except(filled, "numbers").alias("own")).where(F.size("own") > 0)
+    gaps = F.zip_with(F.concat(F.array(F.lit(-1)), "own"), F.concat("own", F.array(F.size("samples"))),
+                      lambda a, b: F.struct(a.alias("before"), b.alias("after")))
+    gaps = own.select("text_key", "samples", F.explode(F.filter(
+        gaps, lambda g: g["after"] - g["before"] > 1)).alias("gap"))
+    before, after = F.get("samples", F.col("gap.before")), F.get("samples", F.col("gap.after"))
+    around = F.array(*[F.xxhash64(F.lit(i), F.get(before, F.lit(i)), F.get(after, F.lit(i))) for i in range(3)])
+    return gaps.select("text_key", around.alias("around"), F.explode(F.sequence(
+        F.col("gap.before") + 1, F.col("gap.after") - 1)).alias("number"))
+
+
+def template_lines(documents: DataFrame, text: str = "text", min_documents: int = MIN_DOCUMENTS,
+                   ) -> DataFrame:
+    """``(text_key, number)`` of every line whose template recurs.
+
+    ``text_key`` is the MD5 of the text; repeated texts count as one document.
+    """
+    lines = _lines(documents, text)
+    busy = (lines.select("leaf", "n_words", "text_key").distinct().groupBy("leaf", "n_words")
+            .agg(F.count("*").alias("n")).where(F.col("n") >= min_documents))
+    lines = store(lines.join(store(busy.select("leaf"), "busy-leaves"), "leaf", "left_semi")
+                  .dropDuplicates(["text_key", "number"]), "lines-in-busy-leaves")
+    shaped = store(_templates(lines.where(F.col("n_words") >= MIN_WORDS), min_documents), "shaped-lines")
+    texts = (shaped.select("template", "n_words", "text_key").distinct().groupBy("template", "n_words")
+             .agg(F.count("*").alias("n_texts"))
+             .where(F.col("n_texts") >= min_documents).drop("n_words"))
+    shaped = store(shaped.join(store(texts, "shared-templates"), "template")
+                   .select("text_key", "number", "template", "n_texts"), "shared-lines")
+    short = lines.where(F.col("n_words") < MIN_WORDS).select("text_key", "number")
+    around = _surroundings(documents, text, shaped.select("text_key", "number").union(short))
+    around = (shaped.join(around, ["text_key", "number"])
+              .select("template", "n_texts", F.posexplode("around").alias("part", "around")).distinct()
+              .groupBy("template", "n_texts", "part").agg(F.count("*").alias("n"))
+              .groupBy("template", "n_texts").agg(F.min("n").alias("n_around")))
+    recurring = around.where(F.col("n_around") >= MIN_NEIGHBOURS * F.col("n_texts")).select("template")
+    return (shaped.join(store(recurring, "recurring-templates"), "template", "left_semi")
+            .select("text_key", "number").distinct())
 
 
 def drop_template_lines(documents: DataFrame, text: str = "text",

@@ -95,6 +95,21 @@ def test_recurring_template_goes_and_prose_stays(spark):
     assert out[50].text is None and out[51].text == ""
 
 
+def without_templates(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in drop_template_lines(rows).orderBy("doc_id").collect()]
+
+
+def test_whole_block_goes_and_copies_stay(spark):
+    block = "Read more of our stories\n\nFollow us on all channels\nSubscribe to the weekly letter"
+    own = [(prose(30), prose(30)) for _ in range(20)]
+    copied = [prose(12) for _ in range(8)]
+    copies = ["\n".join([*copied, f"{prose(5)} end"] if i == 7 else [*copied[:7], f"{copied[7]} {'end ' * i}"])
+              for i in range(15)]
+    out = without_templates(spark, [f"{a}\n{block}\n{b}" for a, b in own] + copies)
+    assert out == [f"{a}\n\n{b}" for a, b in own] + copies
+
+
 def test_mixture_meets_its_weights(spark):
     docs = spark.range(8000).select("id", F.expr("if(id < 6000, 'a', 'b')").alias("source"),
                                     F.lit("ten chars.").alias("text"), F.lit(0).alias("copy"))

@@ -4,8 +4,11 @@ Lines are parsed like log messages, through a tree of fixed depth: the first
 level is the number of words, the next ones the leading words, where words with
 digits count as variable. A leaf that few documents reach cannot hold a
 recurring template and is left at once; most prose ends there. In the other
-leaves a word stays in the template if enough documents have it at that place,
-and becomes a variable field otherwise.
+leaves a word stays in the template if a large enough share of the leaf's lines
+has it at that place, and becomes a variable field otherwise. A leaf can hold
+frequent and rare templates, so several shares are tried: high ones keep the
+values of a field out of its template however many lines there are, low ones
+find a template that is a small part of its leaf.
 
 A template recurs if many different texts hold it *among different
 neighbours*. Neighbours are the nearest lines that do not recur themselves. They differ around a shared block,
@@ -23,6 +26,7 @@ from cadastra.sources.workspace import store
 LEADING_WORDS = 3
 MIN_WORDS = 3
 MIN_DOCUMENTS = 10
+SHARE_STEP = 4  # each share of a leaf's lines is this part of the one before
 MIN_FIXED = 0.5
 MIN_NEIGHBOURS = 0.5
 NEIGHBOUR_CHARS = 12  # tells lines apart, but hardly sees edits in near copies
@@ -46,17 +50,28 @@ def _lines(documents: DataFrame, text: str) -> DataFrame:
 
 
 def _templates(lines: DataFrame, min_documents: int) -> DataFrame:
-    """``(text_key, number, n_words, template)``: each line with its template."""
-    kinds = (lines.groupBy("leaf", "words").agg(F.count("*").alias("n"))
+    """``(text_key, number, n_words, template)``: each line with the templates
+    that it follows at the different shares."""
+    kinds = (lines.groupBy("leaf", "n_words", "words").agg(F.count("*").alias("n"))
              .withColumn("kind", F.xxhash64("leaf", "words")))
-    words = kinds.select("leaf", "kind", "n", F.posexplode("words").alias("place", "word"))
-    fixed = (words.groupBy("leaf", "place", "word").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= min_documents).drop("n"))
-    shapes = (words.join(fixed, ["leaf", "place", "word"]).groupBy("kind")
-              .agg(F.sort_array(F.collect_list(F.struct("place", "word"))).alias("fixed")))
+    sizes = store(kinds.groupBy("leaf").agg(F.sum("n").alias("n_leaf")), "leaf-sizes")
+    words = kinds.select("leaf", "n_words", "kind", "n", F.posexplode("words").alias("place", "word"))
+    fixed = (words.groupBy("leaf", "n_words", "place", "word").agg(F.sum("n").alias("n"))
+             .where(F.col("n") >= min_documents).join(sizes, "leaf"))
+    step = F.ceil(F.log(F.col("n_leaf") / F.col("n")) / F.log(F.lit(float(SHARE_STEP)))).cast("int")
+    fixed = fixed.select("leaf", "place", "word", step.alias("step"))
+    shapes = (words.join(fixed, ["leaf", "place", "word"]).groupBy("kind", "n_words")
+              .agg(F.sort_array(F.collect_list(F.struct("place", "word", "step"))).alias("fixed")))
+
+    def at(step: Column) -> Column:
+        held = F.filter("fixed", lambda w: w["step"] <= step)
+        enough = F.size(F.filter(held, lambda w: w["word"] != FIELD)) >= MIN_FIXED * F.col("n_words")
+        return F.when(enough, F.xxhash64("n_words", F.transform(held, lambda w: F.struct(w["place"], w["word"]))))
+
+    shapes = shapes.select("kind", F.array_compact(F.transform(
+        F.array_distinct("fixed.step"), at)).alias("templates")).where(F.size("templates") > 0)
     return (lines.withColumn("kind", F.xxhash64("leaf", "words")).join(shapes, "kind")
-            .where(F.size(F.filter("fixed", lambda w: w["word"] != FIELD)) >= MIN_FIXED * F.col("n_words"))
-            .select("text_key", "number", "n_words", F.xxhash64("n_words", "fixed").alias("template")))
+            .select("text_key", "number", "n_words", F.explode("templates").alias("template")))
 
 
 def _surroundings(documents: DataFrame, text: str, recurring: DataFrame) -> DataFrame:

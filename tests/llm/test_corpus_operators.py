@@ -110,6 +110,18 @@ def test_whole_block_goes_and_copies_stay(spark):
     assert out == [f"{a}\n\n{b}" for a, b in own] + copies
 
 
+def test_frequent_values_of_fields_do_not_split_a_template(spark):
+    names = ["".join(RANDOM.choices("hijklm", k=9)) for _ in range(20)]
+    own = [prose(30) for _ in range(400)]
+    lines = [f"Reported in city {a} by user {b}" for a in names for b in names]
+    # A template that is a small part of its leaf.
+    rare = [f"Reported in city {prose(4)}" for _ in range(200)] + ["Reported in city papers of last week"] * 12
+    out = without_templates(spark, [f"{a}\n{b}" for a, b in zip(own, lines, strict=True)]
+                            + [f"{prose(30)}\n{line}" for line in rare])
+    assert out[:400] == own
+    assert not any("papers" in text for text in out[-12:])
+
+
 def test_mixture_meets_its_weights(spark):
     docs = spark.range(8000).select("id", F.expr("if(id < 6000, 'a', 'b')").alias("source"),
                                     F.lit("ten chars.").alias("text"), F.lit(0).alias("copy"))

@@ -28,8 +28,8 @@ def without_template_lines(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """Keeps one document of each group of near duplicates, copies with a block added or cut included."""
+    return drop_near_duplicates(docs, shingle=5, percent=80)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

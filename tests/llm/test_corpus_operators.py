@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cadastra.llm import licences
 from cadastra.llm.chat import format_conversations, formatting_digest, parse_turns
 from cadastra.llm.decontamination import contamination_report, decontaminate
@@ -66,6 +67,13 @@ def test_near_duplicates_equal_all_pairs(documents, texts):
     assert drop_near_duplicates(documents).columns == documents.columns
 
 
+def test_pipeline_drops_copy_with_a_block_added(spark):
+    text = prose(1000)
+    docs = spark.createDataFrame([(1, text), (2, f"{text} {prose(200)}"), (3, prose(1000))], "doc_id long, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_contamination_equals_all_windows(spark, documents, texts):
     item = " ".join((texts[25] or "").split()[100:130])
     items = spark.createDataFrame([(1, item), (2, "One"), (3, None), (1, item)], "item_id long, text string")

@@ -10,8 +10,9 @@ frequent and rare templates, so several shares are tried: high ones keep the
 values of a field out of its template however many lines there are, low ones
 find a template that is a small part of its leaf.
 
-A template recurs if many different texts hold it *among different
-neighbours*. Neighbours are the nearest lines that do not recur themselves. They differ around a shared block,
+A template recurs if enough different texts hold it *among different
+neighbours*; the longer the line, the fewer texts it takes. Neighbours are the
+nearest lines that do not recur themselves. They differ around a shared block,
 and are equal or missing in copies of one text, so copies are left to document
 deduplication instead of being emptied.
 """
@@ -26,6 +27,8 @@ from cadastra.sources.workspace import store
 LEADING_WORDS = 3
 MIN_WORDS = 3
 MIN_DOCUMENTS = 10
+FULL_WORDS = 10  # longer lines need fewer texts, in proportion
+LEAST_DOCUMENTS = 2
 SHARE_STEP = 4  # each share of a leaf's lines is this part of the one before
 MIN_FIXED = 0.5
 MIN_NEIGHBOURS = 0.5
@@ -41,6 +44,12 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(masked, SPACE), "")
 
 
+def _needed(n_words: Column, min_documents: int) -> Column:
+    """How many texts must share a line of so many words."""
+    fewer = F.ceil(F.lit(min_documents * FULL_WORDS) / n_words)
+    return F.least(F.lit(min_documents), F.greatest(F.lit(LEAST_DOCUMENTS), fewer))
+
+
 def _lines(documents: DataFrame, text: str) -> DataFrame:
     """One row per line with words: its text's key, number, words and leaf."""
     rows = documents.select(F.md5(text).alias("text_key"), F.posexplode(F.split(text, "\n")).alias("number", "line"))
@@ -57,7 +66,7 @@ def _templates(lines: DataFrame, min_documents: int) -> DataFrame:
     sizes = store(kinds.groupBy("leaf").agg(F.sum("n").alias("n_leaf")), "leaf-sizes")
     words = kinds.select("leaf", "n_words", "kind", "n", F.posexplode("words").alias("place", "word"))
     fixed = (words.groupBy("leaf", "n_words", "place", "word").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= min_documents).join(sizes, "leaf"))
+             .where(F.col("n") >= _needed(F.col("n_words"), min_documents)).join(sizes, "leaf"))
     step = F.ceil(F.log(F.col("n_leaf") / F.col("n")) / F.log(F.lit(float(SHARE_STEP)))).cast("int")
     fixed = fixed.select("leaf", "place", "word", step.alias("step"))
     shapes = (words.join(fixed, ["leaf", "place", "word"]).groupBy("kind", "n_words")
@@ -107,16 +116,17 @@ def template_lines(documents: DataFrame, text: str = "text", min_documents: int
     """``(text_key, number)`` of every line whose template recurs.
 
     ``text_key`` is the MD5 of the text; repeated texts count as one document.
+    ``min_documents`` holds for lines of up to ``FULL_WORDS`` words.
     """
     lines = _lines(documents, text)
     busy = (lines.select("leaf", "n_words", "text_key").distinct().groupBy("leaf", "n_words")
-            .agg(F.count("*").alias("n")).where(F.col("n") >= min_documents))
+            .agg(F.count("*").alias("n")).where(F.col("n") >= _needed(F.col("n_words"), min_documents)))
     lines = store(lines.join(store(busy.select("leaf"), "busy-leaves"), "leaf", "left_semi")
                   .dropDuplicates(["text_key", "number"]), "lines-in-busy-leaves")
     shaped = store(_templates(lines.where(F.col("n_words") >= MIN_WORDS), min_documents), "shaped-lines")
     texts = (shaped.select("template", "n_words", "text_key").distinct().groupBy("template", "n_words")
              .agg(F.count("*").alias("n_texts"))
-             .where(F.col("n_texts") >= min_documents).drop("n_words"))
+             .where(F.col("n_texts") >= _needed(F.col("n_words"), min_documents)).drop("n_words"))
     shaped = store(shaped.join(store(texts, "shared-templates"), "template")
                    .select("text_key", "number", "template", "n_texts"), "shared-lines")
     short = lines.where(F.col("n_words") < MIN_WORDS).select("text_key", "number")
@@ -125,7 +135,8 @@ def template_lines(documents: DataFrame, text: str = "text", min_documents: int
               .select("template", "n_texts", F.posexplode("around").alias("part", "around")).distinct()
               .groupBy("template", "n_texts", "part").agg(F.count("*").alias("n"))
               .groupBy("template", "n_texts").agg(F.min("n").alias("n_around")))
-    recurring = around.where(F.col("n_around") >= MIN_NEIGHBOURS * F.col("n_texts")).select("template")
+    recurring = around.where((F.col("n_around") >= LEAST_DOCUMENTS)
+                             & (F.col("n_around") >= MIN_NEIGHBOURS * F.col("n_texts"))).select("template")
     return (shaped.join(store(recurring, "recurring-templates"), "template", "left_semi")
             .select("text_key", "number").distinct())
 

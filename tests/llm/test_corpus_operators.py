@@ -130,6 +130,15 @@ def test_frequent_values_of_fields_do_not_split_a_template(spark):
     assert not any("papers" in text for text in out[-12:])
 
 
+def test_long_passage_of_two_texts_goes_and_near_copies_stay(spark):
+    passage, own = prose(60), [prose(40) for _ in range(4)]
+    copied = [prose(60) for _ in range(5)]
+    edited = [*copied[:2], "edited " + copied[2], *copied[3:]]
+    copies = ["\n".join(copied), "\n".join(edited)]
+    out = without_templates(spark, [f"{own[0]}\n{passage}\n{own[1]}", f"{own[2]}\n{passage}\n{own[3]}", *copies])
+    assert out == [f"{own[0]}\n{own[1]}", f"{own[2]}\n{own[3]}", *copies]
+
+
 def test_mixture_meets_its_weights(spark):
     docs = spark.range(8000).select("id", F.expr("if(id < 6000, 'a', 'b')").alias("source"),
                                     F.lit("ten chars.").alias("text"), F.lit(0).alias("copy"))

@@ -34,7 +34,7 @@ MIN_FIXED = 0.5
 MIN_NEIGHBOURS = 0.5
 NEIGHBOUR_CHARS = 12  # tells lines apart, but hardly sees edits in near copies
 SPACE = "[\\x20\\x09-\\x0D]+"
-WORD_WITH_DIGIT = "[^\\x20\\x09-\\x0D]*+(?<=[0-9][^\\x20\\x09-\\x0D]{0,99})"
+WORD_WITH_DIGIT = "(?<![^\\x20\\x09-\\x0D])[^\\x20\\x09-\\x0D0-9]*+[0-9][^\\x20\\x09-\\x0D]*+"
 FIELD = "<*>"
 
 

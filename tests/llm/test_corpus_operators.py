@@ -139,6 +139,11 @@ def test_long_passage_of_two_texts_goes_and_near_copies_stay(spark):
     assert out == [f"{own[0]}\n{own[1]}", f"{own[2]}\n{own[3]}", *copies]
 
 
+def test_rows_of_numbers_stay(spark):
+    texts = [f"{prose(30)}\n{i} {7 * i} {i}33\n{prose(30)}" for i in range(20)]
+    assert without_templates(spark, texts) == texts
+
+
 def test_mixture_meets_its_weights(spark):
     docs = spark.range(8000).select("id", F.expr("if(id < 6000, 'a', 'b')").alias("source"),
                                     F.lit("ten chars.").alias("text"), F.lit(0).alias("copy"))

@@ -5,11 +5,17 @@ identifiers. A licence is found where the identifiers of its rule follow each
 other, with at most a few unknown sentences (names, years) in between. Rules are
 tried in order, full licence texts before short notices, and a sentence counts
 for one licence only.
+
+Elsewhere a licence is found by its name after words such as "released under",
+by the title of its full text, or by an SPDX line. ``NAMES`` and ``TITLES`` map
+identifiers to wordings; callers can pass longer tables. A name without a
+version gives an identifier without one.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,6 +50,80 @@ RULES = [
     ("CC-BY-NC-4.0", ["by-nc-line"]),
     ("all-rights-reserved", ["reserved-line"]),
 ]
+
+
+def _gnu(short: str, name: str, versions: Sequence[str]) -> dict[str, list[str]]:
+    """Wordings of a GNU licence by identifier."""
+    out = {short: [short, f"GNU {short}", name, f"{name} ({short})", f"GNU {name}", f"GNU {name} ({short})"]}
+    for version in versions:
+        numbers = [version, version.removesuffix(".0")]
+        only = [f"{known}{mark}{n}" for known in out[short] for n in numbers
+                for mark in (" ", " v", "v", " v. ", " version ", ", version ")]
+        only += [f"{mark}{n} of the {known}" for known in out[short] for n in numbers for mark in ("version ", "v")]
+        published = [f"{known} as published by the Free Software Foundation" for known in out[short]]
+        only += [f"{p}, {mark}version {n}{end}" for p in published for n in numbers for mark in ("", "either ")
+                 for end in ("", " of the License")]
+        out[f"{short}-{version}-only"] = only
+        out[f"{short}-{version}-or-later"] = [f"{o}{end}" for o in only for end in (
+            "+", " or later", " or newer", " or any later version", " or (at your option) any later version")]
+    return out
+
+
+def _creative_commons() -> dict[str, list[str]]:
+    """Wordings of the Creative Commons licences by identifier."""
+    parts = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    out = {}
+    for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+        full = "-".join(parts[k] for k in kind.split("-"))
+        spelled = [full, full.replace("NonC", "Non-C").replace("ShareA", "Share-A").replace("NoD", "No-D"),
+                   full.replace("NoDerivatives", "NoDerivs")]
+        names = [f"CC {kind}", f"Creative Commons {kind}", *(f"Creative Commons {f}" for f in spelled)]
+        out[f"CC-{kind}"] = names + [f"{n} License" for n in names]
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            out[f"CC-{kind}-{version}"] = [f"{n} {v}{version}" for n in out[f"CC-{kind}"] for v in ("", "v", "version ")]
+    return out
+
+
+# Names that count after words such as "released under"; wordings are compared as sentences are.
+NAMES = {
+    "MIT": ["MIT", "Expat License"],
+    "ISC": ["ISC"],
+    "BSD": ["BSD", "BSD-style"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD", "FreeBSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD", "Revised BSD"],
+    "Apache": ["Apache", "Apache License", "Apache Software License"],
+    "Apache-2.0": [f"{n}{v}" for n in ("Apache", "Apache License", "Apache Software License", "ASL")
+                   for v in (" 2.0", " 2", " v2.0", " v2", ", version 2.0", ", version 2")],
+    "MPL": ["MPL", "Mozilla Public License"],
+    **{f"MPL-{v}": [f"{n}{mark}{v}" for n in ("MPL", "Mozilla Public License")
+                    for mark in (" ", " v", ", v. ", ", version ")] for v in ("1.0", "1.1", "2.0")},
+    "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["CC0", "CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero", "Creative Commons CC0"],
+    **_gnu("GPL", "General Public License", ["1.0", "2.0", "3.0"]),
+    **_gnu("LGPL", "Lesser General Public License", ["2.0", "2.1", "3.0"]),
+    **_gnu("AGPL", "Affero General Public License", ["3.0"]),
+    **_creative_commons(),
+}
+# Wordings that state a licence wherever they stand.
+TITLES = {
+    "GPL-2.0-only": ["GNU General Public License Version 2, June 1991"],
+    "GPL-3.0-only": ["GNU General Public License Version 3, 29 June 2007"],
+    "LGPL-2.1-only": ["GNU Lesser General Public License Version 2.1, February 1999"],
+    "LGPL-3.0-only": ["GNU Lesser General Public License Version 3, 29 June 2007"],
+    "AGPL-3.0-only": ["GNU Affero General Public License Version 3, 19 November 2007"],
+    "Apache-2.0": ["Apache License Version 2.0, January 2004"],
+    "MPL-2.0": ["Mozilla Public License Version 2.0 1. Definitions"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "CC0-1.0": ["has waived all copyright and related or neighboring rights"],
+}
+VERB = re.compile(r"(?<!not )(?<!\w)(?:(?:dual-?|re-?|sub)?licen[cs]ed|released|distributed?|redistributed?|published|available|"
+                  r"provided|offered|shared|covered|governed|subject|modify|used?)(?!\w)", re.IGNORECASE)
+# Where a name may start: after "under the terms of the" within REACH characters of a verb, or after "License:".
+UNDER = re.compile(r"\W(?:under|by|to)\W+(?:(?:the|a|an)\W+)?(?:terms\W+(?:and\W+conditions\W+)?of\W+(?:the\W+)?)?", re.IGNORECASE)
+LABEL = re.compile(r"(?<!\w)licen[cs]e:\s*", re.IGNORECASE)
+STOP = re.compile(r"[.;!?]\s")
+REACH = 80
+SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*+((?:\(?[\w.+-]*[\w+]\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+)?)+)", re.IGNORECASE)
 MAX_GAP = 3
 FOUND = "array<struct<licence: string, start: int, end: int>>"
 FOUND_ARROW = pa.list_(pa.struct([("licence", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -80,10 +160,65 @@ def sentences(text: str) -> list[tuple[str | None, int, int]]:
     return found
 
 
-def licences(text: str | None) -> list[dict]:
+def notice_finder(names: Mapping[str, Sequence[str]] = NAMES, titles: Mapping[str, Sequence[str]] = TITLES,
+                  ) -> Callable[[str], list[dict]]:
+    """A function that lists the licences named in a text, from tables of
+    identifiers and their wordings."""
+    def squeezed(wording: str) -> str:
+        return "".join(re.findall(r"\w+|\+", wording.lower()))
+
+    known = {squeezed(w): licence for licence, own in names.items() for w in own}
+    longest = max(map(len, known), default=0)
+    full = [(licence, max(_plain(w).split(), key=len), re.compile(r"\W+".join(_plain(w).split()), re.IGNORECASE))
+            for licence, own in titles.items() for w in own]
+
+    def name_at(text: str, start: int) -> tuple[str, int] | None:
+        """The longest known name that starts here, and its end."""
+        read, best = "", None
+        for word in re.compile(r"\w+|\+").finditer(text, start, start + 2 * longest):
+            read += word[0].lower()
+            if len(read) > longest:
+                break
+            if read in known and not re.match(r"\.\d", text[word.end():word.end() + 2]):
+                best = known[read], word.end()
+        return best
+
+    def find(text: str) -> list[dict]:
+        starts = {m.end(): m.start() for m in LABEL.finditer(text)}
+        for verb in VERB.finditer(text):
+            stop = STOP.search(text, verb.end(), verb.end() + REACH)
+            for m in UNDER.finditer(text, verb.end(), stop.start() if stop else verb.end() + REACH):
+                starts.setdefault(m.end(), verb.start())
+        found = [{"licence": name[0], "start": first, "end": name[1]}
+                 for at, first in starts.items() if (name := name_at(text, at))]
+        low = text.lower()
+        for licence, word, pattern in full:
+            found += [{"licence": licence, "start": m.start(), "end": m.end()}
+                      for m in (pattern.finditer(text) if word in low else ())]
+        for m in SPDX.finditer(text):
+            exception = False
+            for word in re.finditer(r"[\w.+-]+", m[1]):
+                if word[0].upper() not in ("AND", "OR", "WITH") and not exception:
+                    found.append({"licence": word[0], "start": m.start(1) + word.start(), "end": m.start(1) + word.end()})
+                exception = word[0].upper() == "WITH"
+        return found
+
+    return find
+
+
+NOTICES = notice_finder()
+
+
+def licences(text: str | None, notices: Callable[[str], list[dict]] = NOTICES) -> list[dict]:
     """Licences in a text, by place."""
-    if not text or not HINT.search(text):
+    if not text:
         return []
+    found = _by_sentences(text) if HINT.search(text) else []
+    found += [n for n in notices(text) if not any(f["start"] < n["end"] and n["start"] < f["end"] for f in found)]
+    return sorted(found, key=lambda f: f["start"])
+
+
+def _by_sentences(text: str) -> list[dict]:
     rows = sentences(text)
     known = [(i, name) for i, (name, _, _) in enumerate(rows) if name]
     used: set[int] = set()
@@ -95,14 +230,20 @@ def licences(text: str | None) -> list[dict]:
             if [name for _, name in run] == rule and close and not used & {i for i, _ in run}:
                 used |= {i for i, _ in run}
                 found.append({"licence": licence, "start": rows[run[0][0]][1], "end": rows[run[-1][0]][2]})
-    return sorted(found, key=lambda f: f["start"])
+    return found
 
 
-def scan_licences(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def scan_licences(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                  names: Mapping[str, Sequence[str]] = NAMES) -> DataFrame:
     """``(doc_id, licences)``: licences found in each whole text, with their
-    places in code points. Null and empty texts have none."""
+    places in code points. Null and empty texts have none. ``names`` replaces
+    the table of licence names, as in ``{**NAMES, "Own-1.0": ["Own License"]}``."""
+    finders: list[Callable[[str], list[dict]]] = []
+
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([licences(value.as_py()) for value in texts], FOUND_ARROW)
+        if not finders:  # built once in each worker
+            finders.append(notice_finder(names))
+        return pa.array([licences(value.as_py(), finders[0]) for value in texts], FOUND_ARROW)
 
     return documents.select(F.col(doc_id).alias("doc_id"),
                             F.arrow_udf(lambda texts: scan(texts), FOUND)(F.col(text)).alias("licences"))

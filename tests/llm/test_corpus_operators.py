@@ -208,3 +208,27 @@ def test_licences_by_sentences():
             "appear in all copies.\nReleased under the MIT License.")
     assert [f["licence"] for f in licences.licences(text)] == ["ISC", "MIT"]
     assert licences.licences(None) == licences.licences("We permit nothing.") == []
+
+
+@pytest.mark.parametrize(("text", "found"), [
+    ("This code is released under the MIT License.", ["MIT"]),
+    ("Distributed under the terms of the GNU Lesser General Public License, version 2.1 or later.", ["LGPL-2.1-or-later"]),
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+     "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any "
+     "later version.", ["GPL-2.0-or-later"]),
+    ("It is available under AGPLv3.", ["AGPL-3.0-only"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"]),
+    ("Text is available under the Creative Commons Attribution-ShareAlike License 4.0; data under CC0.", ["CC-BY-SA-4.0"]),
+    ("Photos are licensed under CC BY 4.0. Data are released under CC0 1.0.", ["CC-BY-4.0", "CC0-1.0"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ("# SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) OR MIT\nimport os", ["GPL-2.0-only", "MIT"]),
+    ("Licensed under GPL-2.0+.", ["GPL-2.0-or-later"]),
+    ("We were taught at MIT and released a record.", []),
+])
+def test_common_licences_and_notices(text, found):
+    assert [f["licence"] for f in licences.licences(text)] == found
+
+
+def test_licence_names_can_be_added():
+    finder = licences.notice_finder({**licences.NAMES, "Own-1.0": ["Own License 1.0"]})
+    assert [f["licence"] for f in licences.licences("Released under the Own License 1.0.", finder)] == ["Own-1.0"]

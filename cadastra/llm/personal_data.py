@@ -5,7 +5,8 @@ check digits. Removing them is not enough if the words around them point to the
 same person. How strongly a term reveals an entity is estimated from the
 corpus: if texts that hold the term nearly always hold the entity, then the
 term's pointwise mutual information with it comes close to all the information
-that the entity carries. Such terms next to an entity are reported as well.
+that the entity carries. Such terms are reported wherever they occur, in texts
+without the entity as well.
 """
 
 from __future__ import annotations
@@ -29,13 +30,11 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = [*PATTERNS, "term"]
-TERM = r"(?<!\p{L})\p{L}{4,40}+(?!\p{L})"
-NEAR = 60  # characters on either side of an entity
-MIN_TEXTS = 3  # texts that must show a term beside an entity
+MIN_TEXTS = 3  # texts that must hold both a term and an entity
 DISCLOSURE = 0.9  # share of an entity's information that a term may reveal
 
 
-def _matches(text: Column, pattern: str) -> Column:
+def _matches(text: Column, pattern: Column) -> Column:
     """Leftmost matches as structs of start, end (exclusive) and value."""
     start = F.struct(F.lit(0).alias("at"), F.array().cast(
         "array<struct<start: int, end: int, value: string>>").alias("found"))
@@ -46,7 +45,7 @@ def _matches(text: Column, pattern: str) -> Column:
         row = F.struct(first.alias("start"), last.alias("end"), piece["value"].alias("value"))
         return F.struct(last.alias("at"), F.concat(state["found"], F.array(row)).alias("found"))
 
-    values = F.regexp_extract_all(text, F.lit(pattern), 0)
+    values = F.regexp_extract_all(text, pattern, F.lit(0))
     pieces = F.zip_with(values, F.slice(F.split(text, pattern), F.lit(1), F.size(values)),
                         lambda value, gap: F.struct(gap.alias("gap"), value.alias("value")))
     return F.aggregate(pieces, start, add, lambda s: s["found"])
@@ -80,52 +79,60 @@ def entities(text: Column) -> Column:
     possible = {"email": text.contains("@"), "phone": text.contains("+")}
     found = []
     for number, (kind, pattern) in enumerate(PATTERNS.items()):
-        valid = F.filter(_matches(text, pattern), lambda m: VALID[kind](m["value"]))
+        valid = F.filter(_matches(text, F.lit(pattern)), lambda m: VALID[kind](m["value"]))
         found.append(F.when(possible.get(kind, text.rlike("[0-9]")), F.transform(
             valid, lambda m: F.struct(m["start"], F.lit(number).alias("kind"), m["end"],
                                                      m["value"]))).otherwise(none))
     return F.sort_array(F.concat(*found))
 
 
-def _terms_near(text: Column, entity: Column) -> Column:
-    """Whole words within ``NEAR`` characters of an entity, with their places."""
-    first = F.greatest(entity["start"] - NEAR, F.lit(0))
-    before = F.substring(text, first + 1, entity["start"] - first)
-    after = F.substring(text, entity["end"] + 1, F.lit(NEAR))
-    left = F.filter(_matches(before, TERM), lambda m: (m["start"] > 0) | (first == 0))
-    right = F.filter(_matches(after, TERM), lambda m: m["end"] < NEAR)
+def _words(text: Column) -> Column:
+    """The different words of a text, in lower case."""
+    return F.array_remove(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+")), "")
 
-    def placed(found: Column, offset: Column) -> Column:
-        return F.transform(found, lambda m: F.struct(
-            (m["start"] + offset).alias("start"), (m["end"] + offset).alias("end"),
-            F.lower(m["value"]).alias("term")))
 
-    return F.concat(placed(left, first), placed(right, entity["end"]))
+def _between(text: Column, found: Column) -> Column:
+    """The text without its entities."""
+    def add(state: Column, e: Column) -> Column:
+        gap = F.substring(text, state["at"] + 1, F.greatest(e["start"] - state["at"], F.lit(0)))
+        return F.struct(F.greatest(state["at"], e["end"]).alias("at"),
+                        F.concat(state["kept"], gap, F.lit(" ")).alias("kept"))
 
+    return F.aggregate(found, F.struct(F.lit(0).alias("at"), F.lit("").alias("kept")), add,
+                       lambda s: F.concat(s["kept"], F.substring(text, s["at"] + 1, F.length(text))))
 
-def _revealing(near: DataFrame, documents: DataFrame, text: str) -> DataFrame:
-    """``(entity, term)`` pairs in which the term gives the entity away."""
-    total = F.lit(float(max(2, documents.count())))
+
+def _revealing(read: DataFrame, own: DataFrame) -> DataFrame:
+    """``(text_key, terms)``: the terms in each text that give some entity away."""
+    total = F.lit(float(max(2, own.count())))
 
     def reveals(n_term: Column) -> Column:
         shared = F.log(total * F.col("n_both") / (n_term * F.col("n_entity")))
         return shared >= DISCLOSURE * F.log(total / F.col("n_entity"))
 
-    def texts_with(*columns: str, name: str) -> DataFrame:
-        return near.select(*columns, "text_key").distinct().groupBy(*columns).agg(F.count("*").alias(name))
-
-    # A term is in at least as many texts as it is near entities in, which rules
+    held = (read.where(F.size("found") > 0).dropDuplicates(["text_key"])
+            .select("text_key", F.explode(F.array_distinct("found.entity")).alias("entity")))
+    known = held.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= MIN_TEXTS)
+    held = store(held.join(store(known, "frequent-entities"), "entity"), "texts-of-frequent-entities")
+    wanted = held.select("text_key").distinct().withColumn("wanted", F.lit(True))
+    terms = (with_lookup(own, wanted, ["text_key"]).where("wanted").dropDuplicates(["text_key"])
+             .select("text_key", F.explode(_words(_between(F.col("text"), entities(F.col("text"))))).alias("term")))
+    terms = store(terms, "terms-beside-entities")
+    # A term is in at least as many texts as it shares with entities, which rules
     # out common words before the corpus is searched for the others.
-    pairs = (texts_with("entity", "term", name="n_both").where(F.col("n_both") >= MIN_TEXTS)
-             .join(texts_with("entity", name="n_entity"), "entity")
-             .join(texts_with("term", name="n_near"), "term").where(reveals(F.col("n_near"))))
+    spread = terms.groupBy("term").agg(F.count("*").alias("n_held")).where(F.col("n_held") >= MIN_TEXTS)
+    pairs = (terms.join(store(spread, "term-counts"), "term").join(held, "text_key")
+             .groupBy("entity", "term", "n_entity", "n_held").agg(F.count("*").alias("n_both"))
+             .where((F.col("n_both") >= MIN_TEXTS) & reveals(F.col("n_held"))))
     pairs = store(pairs, "entity-terms")
-    words = documents.select(F.md5(text).alias("text_key"), F.explode(F.array_distinct(
-        F.split(F.lower(text), r"[^\p{L}]+"))).alias("term"))
+    words = own.select("text_key", F.explode(_words(F.col("text"))).alias("term"))
     wanted = pairs.select("term").distinct().withColumn("wanted", F.lit(True))
-    spread = (with_lookup(words, wanted, ["term"]).where("wanted").select("term", "text_key")
-              .distinct().groupBy("term").agg(F.count("*").alias("n_term")))
-    return pairs.join(spread, "term").where(reveals(F.col("n_term"))).select("entity", "term")
+    places = store(with_lookup(words, wanted, ["term"]).where("wanted").select("term", "text_key").distinct(),
+                   "texts-with-terms")
+    spread = store(places.groupBy("term").agg(F.count("*").alias("n_term")), "term-spread")
+    telling = pairs.join(spread, "term").where(reveals(F.col("n_term"))).select("term").distinct()
+    return (places.join(store(telling, "telling-terms"), "term").groupBy("text_key")
+            .agg(F.collect_list("term").alias("terms")))
 
 
 def personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -136,24 +143,22 @@ def personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
     several times count once in the estimates.
     """
     value = F.coalesce(F.col(text), F.lit(""))
-    own = documents.select(F.col(doc_id).alias("doc_id"), value.alias("text"))
-    read = own.withColumn("found", entities(F.col("text")))
-    near = F.when(F.size("found") > 0, F.flatten(F.transform("found", lambda e: F.transform(
-        _terms_near(F.col("text"), e), lambda t: F.struct(
-            F.xxhash64(e["kind"], F.lower(e["value"])).alias("entity"), t["start"], t["end"], t["term"])))))
-    read = store(read.select("doc_id", F.md5("text").alias("text_key"), F.transform(
-        "found", lambda e: F.struct(e["start"], e["kind"], e["end"])).alias("found"),
-        near.alias("near")), "entities")
-    near = store(read.where(F.size("near") > 0).dropDuplicates(["text_key"])
-                 .select("text_key", "found", F.explode("near").alias("n"))
-                 .where(~F.exists("found", lambda e: (e["start"] < F.col("n.end")) & (F.col("n.start") < e["end"])))
-                 .select("text_key", "n.*"), "terms-near-entities")
-    terms = (near.join(_revealing(near, own, "text"), ["entity", "term"])
-             .groupBy("text_key").agg(F.collect_set(F.struct(
-                 "start", F.lit(KINDS.index("term")).alias("kind"), "end")).alias("terms")))
-    return read.join(terms, "text_key", "left").select(
-        "doc_id", "text_key", F.when(F.col("terms").isNull(), F.col("found")).otherwise(
-            F.sort_array(F.concat("found", "terms"))).alias("spans"))
+    own = documents.select(F.col(doc_id).alias("doc_id"), value.alias("text")).withColumn("text_key", F.md5("text"))
+    read = store(own.select("doc_id", "text_key", F.transform(entities(F.col("text")), lambda e: F.struct(
+        e["start"], e["kind"], e["end"], F.xxhash64(e["kind"], F.lower(e["value"])).alias("entity"))).alias("found")),
+        "entities")
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
+    terms = (with_lookup(own, _revealing(read, own), ["text_key"]).where(F.col("terms").isNotNull())
+             .dropDuplicates(["text_key"])
+             .select("text_key", _matches(F.col("text"), pattern).alias("terms")))
+    found = F.transform("found", lambda e: F.struct(e["start"], e["kind"], e["end"]))
+    outside = F.filter("terms", lambda t: ~F.exists(
+        "found", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"])))
+    marked = F.transform(outside, lambda t: F.struct(
+        t["start"], F.lit(KINDS.index("term")).alias("kind"), t["end"]))
+    return read.join(store(terms, "term-places"), "text_key", "left").select(
+        "doc_id", "text_key", F.when(F.col("terms").isNull(), found).otherwise(
+            F.sort_array(F.concat(found, marked))).alias("spans"))
 
 
 def sanitise(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -202,6 +202,15 @@ def test_personal_data_and_telling_terms(spark):
     assert clean[0].startswith("<term> <term> <email>, <phone>, <ip>, <card>") and clean[21] == "other words 1"
 
 
+def test_telling_terms_go_wherever_they_occur(spark):
+    # Made-up letters: the name stands far from the address, and once without it.
+    rows = [(i, f"Dear Kim,\n{'other words ' * 20}\nyours, Kim\nkq@example.org n{i}x") for i in range(5)]
+    rows += [(9, "ask Kim about other words")] + [(20 + i, f"dear yours other words {i}") for i in range(2000)]
+    clean = {r.doc_id: r.text for r in sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any("Kim" in text for text in clean.values())
+    assert clean[9] == "ask <term> about other words" and clean[20] == "dear yours other words 0"
+
+
 def test_licences_by_sentences():
     text = ("Some tool\nPermission to use, copy, modify, and/or distribute this software for any purpose with or "
             "without fee is hereby\ngranted, provided that the above copyright notice and this permission notice "

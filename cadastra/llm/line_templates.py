@@ -19,6 +19,9 @@ deduplication instead of being emptied.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +37,7 @@ MIN_FIXED = 0.5
 MIN_NEIGHBOURS = 0.5
 NEIGHBOUR_CHARS = 12  # tells lines apart, but hardly sees edits in near copies
 SPACE = "[\\x20\\x09-\\x0D]+"
+OTHER_SPACES = "\t\n\v\f\r"
 WORD_WITH_DIGIT = "(?<![^\\x20\\x09-\\x0D])[^\\x20\\x09-\\x0D0-9]*+[0-9][^\\x20\\x09-\\x0D]*+"
 FIELD = "<*>"
 
@@ -41,7 +45,11 @@ FIELD = "<*>"
 def _words(line: Column) -> Column:
     """The words of a line, those with digits replaced by a variable field."""
     masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, WORD_WITH_DIGIT, FIELD)).otherwise(line)
-    return F.array_remove(F.split(masked, SPACE), "")
+    # Splitting at a single plain character needs no pattern for each line.
+    other = [F.lit(c) for c in OTHER_SPACES]
+    spaced = F.when(reduce(or_, (masked.contains(c) for c in other)),
+                    F.regexp_replace(masked, SPACE, " ")).otherwise(masked)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _needed(n_words: Column, min_documents: int) -> Column:
@@ -51,11 +59,12 @@ def _needed(n_words: Column, min_documents: int) -> Column:
 
 
 def _lines(documents: DataFrame, text: str) -> DataFrame:
-    """One row per line with words: its text's key, number, words and leaf."""
+    """One row per line with words: its text's key, number, wording, number of words and leaf."""
     rows = documents.select(F.md5(text).alias("text_key"), F.posexplode(F.split(text, "\n")).alias("number", "line"))
-    rows = rows.select("text_key", "number", _words(F.col("line")).alias("words"))
-    return (rows.where(F.size("words") > 0).withColumn("n_words", F.size("words"))
-            .withColumn("leaf", F.xxhash64("n_words", F.slice("words", 1, LEADING_WORDS))))
+    rows = rows.select("text_key", "number", "line", _words(F.col("line")).alias("words"))
+    return rows.where(F.size("words") > 0).select(
+        "text_key", "number", "line", F.size("words").alias("n_words"),
+        F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS)).alias("leaf"))
 
 
 def _templates(lines: DataFrame, min_documents: int) -> DataFrame:
@@ -122,7 +131,8 @@ def template_lines(documents: DataFrame, text: str = "text", min_documents: int
     busy = (lines.select("leaf", "n_words", "text_key").distinct().groupBy("leaf", "n_words")
             .agg(F.count("*").alias("n")).where(F.col("n") >= _needed(F.col("n_words"), min_documents)))
     lines = store(lines.join(store(busy.select("leaf"), "busy-leaves"), "leaf", "left_semi")
-                  .dropDuplicates(["text_key", "number"]), "lines-in-busy-leaves")
+                  .dropDuplicates(["text_key", "number"])
+                  .withColumn("words", _words(F.col("line"))).drop("line"), "lines-in-busy-leaves")
     shaped = store(_templates(lines.where(F.col("n_words") >= MIN_WORDS), min_documents), "shaped-lines")
     texts = (shaped.select("template", "n_words", "text_key").distinct().groupBy("template", "n_words")
              .agg(F.count("*").alias("n_texts"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cadastra.llm import (
@@ -13,6 +15,8 @@ from cadastra.llm import (
     personal_data,
     quality,
     repeated_passages,
+    search,
+    token_counts,
     url_filters,
 )
 
@@ -65,3 +69,14 @@ def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without passages that occur elsewhere too."""
     return repeated_passages.remove_repeated_passages(_table(spark, root, "documents")).drop("kept")
+
+
+def document_token_counts(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Tokens per document, by default those of ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_counts.count_tokens(_table(spark, root, "documents"), path)
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))

@@ -20,19 +20,26 @@ from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from functools import cache
 
 import regex
 
 # How many states and words are kept, and the longest word kept.
-STATES = 150_000
-WORDS = 300_000
+STATES = 400_000
+WORDS = 800_000
 LONGEST_WORD = 40
 # Words that the split pattern cuts off after an apostrophe.
 CONTRACTIONS = {"s", "t", "m", "d", "re", "ve", "ll"}
 BYTES = [bytes([b]) for b in range(256)]
 # White space as the split pattern has it: Python's also takes U+001C to U+001F.
-SURE_WORDS = re.compile(r"[^\S\x1C-\x1F]*[\S\x1C-\x1F]+|\s+")
+SPACED_WORD = r"[^\S\x1C-\x1F]*[\S\x1C-\x1F]+|\s+"
+SURE_WORDS = re.compile(SPACED_WORD)
+# A run of Latin letters, of digits or of signs also ends for sure before an ASCII
+# character of another kind, except that an apostrophe may belong to either side.
+SURE_PARTS = re.compile(
+    r"[^\S\x1C-\x1F]*+(?:[A-Za-zÀ-ÖØ-öø-ɏ]++|[0-9]++|[!-&(-/:-@\[-`{-~]++(?!'))(?![^\x00-\x7F])|" + SPACED_WORD)
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -88,13 +95,13 @@ class Transducer:
     """Counts the tokens that a ``tokenizers`` file of byte-level BPE gives, made from its text.
 
     A state's key is ``(kind, word, held, marks)``: the kind of the open word;
-    its unfinished tokens as ``(bytes, token before, tokens up to there)``; what
+    its unfinished tokens as ``(bytes, ending of the token before, tokens up to there)``; what
     may have to be counted otherwise once the next character is known; and the
     special tokens of which a beginning has been read. All numbers of tokens are
     relative to the number at the state itself.
     """
 
-    NEW_WORD = ((b"", b"", 0),)
+    NEW_WORD = ((b"", (), 0),)
     START = ("start", NEW_WORD, None, ())
 
     def __init__(self, text: str):
@@ -112,6 +119,9 @@ class Transducer:
         self.ranks = {(raw(a), raw(b)): i for i, (a, b) in enumerate(pairs)}
         self.never = len(self.ranks)
         self.halves = {a + b: ((a, b), rank) for (a, b), rank in self.ranks.items()}
+        self.merges_of = defaultdict(list)
+        for (a, _), rank in self.ranks.items():
+            self.merges_of[a].append(rank)
         self.tokens = {bytes([b]) for b in range(256)} | {a + b for a, b in self.ranks}
         self.beginnings = {t[:n] for t in self.tokens for n in range(1, len(t))}
         self.specials = [t["content"] for t in spec["added_tokens"]]
@@ -121,7 +131,8 @@ class Transducer:
                                               for t in spec["added_tokens"]):
             raise ValueError("special tokens must stand alone and hold no white space")
         self.states: dict[tuple, State] = {}
-        self.edges: dict[bytes, tuple[list, list] | None] = {}
+        self.firsts: dict[bytes, list[tuple[bytes, int]]] = {}
+        self.endings: dict[bytes, tuple] = {}
         self.words = WordChanges(self)
 
     def state(self, key: tuple) -> State:
@@ -145,41 +156,46 @@ class Transducer:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def edges_of(self, token: bytes) -> tuple[list, list] | None:
-        """How the last and the first part of a token grow, each part with the
-        rank of the merge that ends it; None for a token that no text yields."""
-        if token in self.edges:
-            return self.edges[token]
-        last, first = [], []
-        if self.encode(token) == [token]:
-            for edge, side in ((last, 1), (first, 0)):
-                part, until = token, self.never
-                while part:
-                    edge.append((part, until))
-                    halves, until = self.halves.get(part, (None, 0))
-                    part = halves and halves[side]
-                edge.reverse()
-        self.edges[token] = found = (last, first) if last else None
+    def parts(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
+        """How the first (0) or last (1) part of a token grows: each part with the
+        rank of the merge that ends it."""
+        found, part, until = [], token, self.never
+        while part:
+            found.append((part, until))
+            halves, until = self.halves.get(part, (None, 0))
+            part = halves and halves[side]
         return found
 
-    def may_follow(self, before: bytes, token: bytes) -> bool:
-        """Merges happen in the order of their ranks, equal ones from the left,
-        so one across the border must come before either part grows otherwise."""
-        edges = self.edges_of(token)
-        if not edges or not before:
-            return bool(edges)
-        left, right, i, j = self.edges_of(before)[0], edges[1], 0, 0
-        while True:
-            (a, a_until), (b, b_until) = left[i], right[j]
-            rank = self.ranks.get((a, b))
-            if rank is not None and rank < a_until and rank <= b_until:
-                return False
-            if a_until <= b_until:
-                i += 1
-                if i == len(left):
-                    return True
-            else:
-                j += 1
+    def first_parts(self, token: bytes) -> list[tuple[bytes, int]]:
+        """Empty for a token that no text yields."""
+        found = self.firsts.get(token)
+        if found is None:
+            found = self.firsts[token] = self.parts(token, 0) if self.encode(token) == [token] else []
+        return found
+
+    def ending(self, token: bytes) -> tuple:
+        """All that decides what may follow a token: its last parts, each with the
+        last merge that it could still take part in. Many tokens share an ending."""
+        found = self.endings.get(token)
+        if found is None:
+            merges = ((part, self.merges_of[part], until) for part, until in self.parts(token, 1)
+                      if part in self.merges_of)
+            reach = ((part, ranks[bisect_left(ranks, until) - 1]) for part, ranks, until in merges
+                     if ranks[0] < until)
+            found = self.endings[token] = tuple(reach)
+        return found
+
+    def may_follow(self, ending: tuple, token: bytes) -> bool:
+        """Whether no merge crosses the border. Merges happen in the order of their
+        ranks, equal ones from the left, so one that crosses comes before either part
+        grows otherwise."""
+        firsts = self.first_parts(token)
+        for a, last in ending:
+            for b, until in firsts:
+                rank = self.ranks.get((a, b))
+                if rank is not None and rank <= last and rank <= until:
+                    return False
+        return bool(firsts)
 
     def extend(self, word: tuple, ch: str) -> tuple[tuple, int]:
         """The open word with one more character, and the change in tokens."""
@@ -192,7 +208,7 @@ class Transducer:
                     break
             change += 1
             word = (*[(begun + byte, before, upto - change) for begun, before, upto in word
-                      if begun + byte in self.beginnings], (b"", token, 0))
+                      if begun + byte in self.beginnings], (b"", self.ending(token), 0))
             total += change
         return word, total
 
@@ -254,7 +270,11 @@ class Transducer:
         return state.key, total
 
     def count(self, text: str | None) -> int:
-        return sum(map(self.words.__getitem__, SURE_WORDS.findall(text or "")))
+        if not text:
+            return 0
+        # A special token is made of several parts, which only the whole word shows.
+        split = SURE_WORDS if any(s in text for s in self.specials) else SURE_PARTS
+        return sum(map(self.words.__getitem__, split.findall(text)))
 
     # How a piece of a text acts on the state before it: (head, key, tokens).
     # What the head, its first word, adds depends on that state. Whatever it was,

@@ -36,7 +36,8 @@ def noise(n: int) -> str:
 
 def test_equals_the_library(library, transducer):
     texts = ["", " ", "\n\n", "'", "'r", "'re", "a'ree", " 'll", "a  b", "a \n", SPECIAL * 2, "a" * 5000, "=" * 777]
-    for text in texts + [noise(RANDOM.randint(1, 40)) for _ in range(3000)]:
+    noises = [noise(RANDOM.randint(1, 40)) for _ in range(4000)]
+    for text in texts + noises[::2] + [n.replace(SPECIAL, "!") for n in noises[1::2]]:
         assert transducer.count(text) == len(library.encode(text, add_special_tokens=False).ids), repr(text)
 
 

@@ -43,6 +43,9 @@ def literal_replay(spark, raw, stamps, retract=False):
         else:
             mark = fact.agg(F.max("carregado_em")).first()[0]
             batch = full if mark is None else full.where(F.col("carregado_em") > F.lit(mark))
+            if retract:
+                lacking = full.join(fact, "cnpj_basico", "left_anti")
+                batch = batch.unionByName(lacking).distinct()
             new = upsert(fact, batch, "cnpj_basico")
         if retract:
             new = new.join(full.select("cnpj_basico"), "cnpj_basico", "left_semi")
@@ -69,3 +72,10 @@ def test_establishments_target_matches_literal(spark):
         target = spark.createDataFrame(target.collect(), target.schema)
     got = establishments_target(raw["estabelecimentos"], p.run_at, p.run_id)
     assert _rows(got) == _rows(target)
+
+
+def test_retracting_fact_holds_the_companies_of_a_full_build(spark):
+    raw = read_all_raw(spark, data_dir("odd"))
+    got = Replay(raw).fact(retract_inactive=True).select("cnpj_basico").collect()
+    full = Registry(raw).active_companies_fact.select("cnpj_basico").collect()
+    assert sorted(got) == sorted(full)

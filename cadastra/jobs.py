@@ -474,8 +474,9 @@ def overwrite_touched_partitions(spark: SparkSession, root: str) -> DataFrame:
     the months each load touches."""
     state = fresh_dir(spark, "overwrite_touched_partitions")
     intervals = daily.persist_intervals(spark, read_all_raw(spark, root), state)
-    stored = daily.run_monthly(intervals, daily.MonthlyFact(spark, f"{state}/fact"))
-    return stored.select(*marts.FACT_COLUMNS)
+    stored = daily.MonthlyFact(spark, f"{state}/fact")
+    stored.apply(intervals)
+    return stored.read()
 
 
 # Streams

@@ -81,6 +81,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create an empty folder."""
+    p, fs = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     """Rename within one file system (an atomic commit on HDFS)."""
     p, fs = _fs(spark, src)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import os
 
 import pytest
@@ -28,9 +30,10 @@ def loads(spark):
     return {name: rows.cache() for name, rows in raw.items()}, stamps
 
 
-def test_loads_one_by_one_equal_a_replay(spark, loads, scratch_dir):
+@pytest.mark.parametrize("retract", [False, True])
+def test_loads_one_by_one_equal_a_replay(spark, loads, scratch_dir, retract):
     raw, stamps = loads
-    store = RegistryStore(spark, f"{scratch_dir}/registry")
+    store = RegistryStore(spark, f"{scratch_dir}/registry", retract, buckets=4)
     start_store(store, raw, stamps[0])
     for i, stamp in enumerate(stamps):
         apply_load(store, raw, stamp)
@@ -38,12 +41,38 @@ def test_loads_one_by_one_equal_a_replay(spark, loads, scratch_dir):
             store.compact()
     p = RunParams()
     upto = {name: rows.where(F.col("carregado_em") <= F.lit(stamps[-1])) for name, rows in raw.items()}
-    assert _rows(store.fact()) == _rows(literal_replay(spark, raw, stamps))
+    assert _rows(store.fact()) == _rows(literal_replay(spark, raw, stamps, retract))
     assert _rows(store.establishments()) == _rows(
         establishments_target(upto["estabelecimentos"], p.run_at, p.run_id))
-    by_load = raw["empresas"].join(spark.createDataFrame([(s,) for s in stamps], "carregado_em timestamp"),
-                                   "carregado_em", "left_semi")
-    assert _rows(store.capital_history()) == _rows(capital_history(by_load.select(raw["empresas"].columns)))
+    assert _rows(store.capital_history()) == _rows(capital_history(upto["empresas"]))
+
+
+def test_a_load_opens_only_the_buckets_of_its_companies(spark, loads, scratch_dir):
+    """All files of other buckets are overwritten with bytes that nothing can read."""
+    raw, stamps = loads
+    company = raw["empresas"].join(raw["estabelecimentos"].where("cnpj_dv is not null"), "cnpj_basico") \
+        .where("cnpj_basico rlike '^[0-9]{8}$'").agg(F.min("cnpj_basico")).first()[0]
+    new = {name: rows.where(F.col("cnpj_basico") == company).withColumn(
+        "carregado_em", F.lit(stamps[-1]) + F.expr("interval 1 day")) for name, rows in raw.items()
+        if "cnpj_basico" in rows.columns}
+    store = RegistryStore(spark, f"{scratch_dir}/registry")
+    load = stamps[-1] + dt.timedelta(days=1)
+    start_store(store, raw, load)
+    rows = spark.createDataFrame([(company,)], "cnpj_basico string")
+    own = rows.select(store.bucket("fact")).first()[0]
+    broken = 0
+    for file in glob.glob(f"{store.path}/base=*/*/bucket=*/*.parquet"):
+        if f"bucket={own}/" not in file and "bucket=-1/" not in file:
+            os.remove(os.path.join(os.path.dirname(file), f".{os.path.basename(file)}.crc"))
+            with open(file, "wb") as f:
+                f.write(b"made up for the test")
+            broken += 1
+    assert broken > 100
+    apply_load(store, new, load)
+    changed = spark.read.parquet(f"{store.path}/load=*/fact")
+    assert {r[0] for r in changed.select("cnpj_basico").collect()} <= {company}
+    with pytest.raises(Exception, match="(?i)parquet"):
+        store.fact().collect()
 
 
 def test_stopped_repeated_and_late_loads(spark, loads, scratch_dir, monkeypatch):

@@ -27,6 +27,7 @@ from cadastra.plans import (
     reports,
     runs,
     sketches,
+    trends,
 )
 from cadastra.plans.registry import Registry, RunParams
 from cadastra.sources import files
@@ -554,3 +555,37 @@ def similar_company_names(spark: SparkSession, root: str) -> DataFrame:
 def partner_network_hubs(spark: SparkSession, root: str) -> DataFrame:
     """Companies holding stakes in two or more other companies."""
     return ownership.partner_network_hubs(_registry(spark, root).stg_socios)
+
+
+# Changes over time
+CHANGES_BETWEEN = (dt.date(2024, 6, 30), dt.date(2024, 12, 31))
+GROWTH_YEARS = (2015, 2024)
+LAST_YEAR = 2024
+
+
+def active_companies_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Companies that entered, left or changed in the fact between two load dates."""
+    def fact(date: dt.date) -> DataFrame:
+        end = dt.datetime.combine(date + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+        known = {name: rows.where(F.col("carregado_em") < F.lit(end))
+                 for name, rows in read_all_raw(spark, root).items()}
+        return Registry(known).active_companies_fact
+
+    return trends.fact_changes(*map(fact, CHANGES_BETWEEN))
+
+
+def segment_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Growth of each state and activity, answered from the fact stored by month."""
+    path = fresh_dir(spark, "fact-by-month")
+    reports.write_fact_layout(active_companies_fact(spark, root), path)
+    return trends.segment_growth(spark, path, *GROWTH_YEARS)
+
+
+def cohort_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Open establishments per opening year, section and age."""
+    return trends.cohort_survival(stg_estabelecimentos(spark, root), LAST_YEAR)
+
+
+def related_activities(spark: SparkSession, root: str) -> DataFrame:
+    """Activities that establishments carry on together."""
+    return trends.related_activities(trends.establishment_activities(read_raw(spark, root, "estabelecimentos")))

@@ -8,6 +8,8 @@ Ties on the load stamp are broken deterministically by ``dedup_latest``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,8 +50,8 @@ def stg_empresas(raw: DataFrame, run_at, run_id: str) -> DataFrame:
                        run_at, run_id)
 
 
-def standardize_establishments(raw: DataFrame) -> DataFrame:
-    """Establishment rows standardized, before dedup."""
+def standardize_establishments(raw: DataFrame, as_sent: Sequence[str] = ()) -> DataFrame:
+    """Establishment rows standardized, before dedup; columns ``as_sent`` follow as they are."""
     return drop_blank_keys(raw, "cnpj_basico").select(
         compose_key([("cnpj_basico", 8), ("cnpj_ordem", 4), ("cnpj_dv", 2)]).alias("cnpj"),
         strip_spaces("cnpj_basico").alias("cnpj_basico"),
@@ -67,7 +69,7 @@ def standardize_establishments(raw: DataFrame) -> DataFrame:
         strip_spaces("municipio").alias("cod_municipio"),
         blank_to_null("cep").alias("cep"),
         F.lower(blank_to_null("correio_eletronico")).alias("correio_eletronico"),
-        F.col(TS),
+        F.col(TS), *as_sent,
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cadastra import jobs
 from cadastra.plans.capital_history import capital_history
 from cadastra.plans.incremental import Replay, establishments_target
-from cadastra.plans.load_step import RegistryStore, apply_load, start_store
+from cadastra.plans.load_step import RegistryStore, apply_load, reprocess_load, start_store
 from cadastra.plans.registry import RunParams
 from cadastra.sources.tables import read_all_raw
 from tests.conftest import data_dir
@@ -55,7 +55,7 @@ def test_a_load_opens_only_the_buckets_of_its_companies(spark, loads, scratch_di
     new = {name: rows.where(F.col("cnpj_basico") == company).withColumn(
         "carregado_em", F.lit(stamps[-1]) + F.expr("interval 1 day")) for name, rows in raw.items()
         if "cnpj_basico" in rows.columns}
-    store = RegistryStore(spark, f"{scratch_dir}/registry")
+    store = RegistryStore(spark, f"{scratch_dir}/registry", buckets=16)
     load = stamps[-1] + dt.timedelta(days=1)
     start_store(store, raw, load)
     rows = spark.createDataFrame([(company,)], "cnpj_basico string")
@@ -67,7 +67,7 @@ def test_a_load_opens_only_the_buckets_of_its_companies(spark, loads, scratch_di
             with open(file, "wb") as f:
                 f.write(b"made up for the test")
             broken += 1
-    assert broken > 100
+    assert broken > 50
     apply_load(store, new, load)
     changed = spark.read.parquet(f"{store.path}/load=*/fact")
     assert {r[0] for r in changed.select("cnpj_basico").collect()} <= {company}
@@ -107,3 +107,22 @@ def test_newest_load_completes_the_history(spark):
 def test_newest_load_completes_the_fact(spark):
     raw = read_all_raw(spark, data_dir("odd"))
     assert _rows(jobs.daily_load_step(spark, data_dir("odd"))) == _rows(Replay(raw).fact())
+
+
+def test_a_corrected_load_equals_a_replay_over_corrected_rows(spark, loads, scratch_dir):
+    """Made up for the test: companies with another capital, branches and their partners gone."""
+    raw, stamps = loads
+    store = RegistryStore(spark, f"{scratch_dir}/registry", buckets=4)
+    start_store(store, raw, stamps[-1])
+    apply_load(store, raw, stamps[-1])
+    sent = {name: rows.where(F.col("carregado_em") == F.lit(stamps[1])) for name, rows in raw.items()}
+    fixed = reprocess_load(store, raw, {
+        "empresas": sent["empresas"].withColumn("capital_social", F.lit("999999,00")),
+        "estabelecimentos": sent["estabelecimentos"].where("identificador_matriz_filial = '1'"),
+        "socios": sent["socios"].limit(0)}, stamps[1])
+    p = RunParams()
+    assert _rows(store.fact()) == _rows(Replay(fixed).fact())
+    assert _rows(store.establishments()) == _rows(
+        establishments_target(fixed["estabelecimentos"], p.run_at, p.run_id))
+    assert _rows(store.capital_history()) == _rows(capital_history(fixed["empresas"]))
+    assert _rows(Replay(fixed).fact()) != _rows(Replay(raw).fact())

@@ -127,11 +127,14 @@ def _revealing(read: DataFrame, own: DataFrame) -> DataFrame:
     pairs = store(pairs, "entity-terms")
     words = own.select("text_key", F.explode(_words(F.col("text"))).alias("term"))
     wanted = pairs.select("term").distinct().withColumn("wanted", F.lit(True))
-    places = store(with_lookup(words, wanted, ["term"]).where("wanted").select("term", "text_key").distinct(),
-                   "texts-with-terms")
+    # One row per text: the terms of a text meet before they leave their task.
+    held_terms = store(with_lookup(words, wanted, ["term"]).where("wanted").groupBy("text_key")
+                       .agg(F.collect_set("term").alias("terms")), "texts-with-terms")
+    places = held_terms.select("text_key", F.explode("terms").alias("term"))
     spread = store(places.groupBy("term").agg(F.count("*").alias("n_term")), "term-spread")
-    telling = pairs.join(spread, "term").where(reveals(F.col("n_term"))).select("term").distinct()
-    return (places.join(store(telling, "telling-terms"), "term").groupBy("text_key")
+    telling = (pairs.join(spread, "term").where(reveals(F.col("n_term"))).select("term").distinct()
+               .withColumn("telling", F.lit(True)))
+    return (with_lookup(places, telling, ["term"]).where("telling").groupBy("text_key")
             .agg(F.collect_list("term").alias("terms")))
 
 

@@ -126,15 +126,15 @@ def _revealing(read: DataFrame, own: DataFrame) -> DataFrame:
              .where((F.col("n_both") >= MIN_TEXTS) & reveals(F.col("n_held"))))
     pairs = store(pairs, "entity-terms")
     words = own.select("text_key", F.explode(_words(F.col("text"))).alias("term"))
-    wanted = pairs.select("term").distinct().withColumn("wanted", F.lit(True))
-    # One row per text: the terms of a text meet before they leave their task.
-    held_terms = store(with_lookup(words, wanted, ["term"]).where("wanted").groupBy("text_key")
-                       .agg(F.collect_set("term").alias("terms")), "texts-with-terms")
-    places = held_terms.select("text_key", F.explode("terms").alias("term"))
-    spread = store(places.groupBy("term").agg(F.count("*").alias("n_term")), "term-spread")
-    telling = (pairs.join(spread, "term").where(reveals(F.col("n_term"))).select("term").distinct()
-               .withColumn("telling", F.lit(True)))
-    return (with_lookup(places, telling, ["term"]).where("telling").groupBy("text_key")
+    numbered = store(pairs.select("term").distinct().withColumn("number", F.monotonically_increasing_id()),
+                     "searched-terms")
+    # One row per text: the terms of a text meet, as numbers, before they leave their task.
+    held_terms = store(with_lookup(words, numbered, ["term"]).where("number is not null").groupBy("text_key")
+                       .agg(F.collect_set("number").alias("numbers")), "texts-with-terms")
+    places = held_terms.select("text_key", F.explode("numbers").alias("number"))
+    spread = store(places.groupBy("number").agg(F.count("*").alias("n_term")).join(numbered, "number"), "term-spread")
+    telling = pairs.join(spread, "term").where(reveals(F.col("n_term"))).select("number", "term").distinct()
+    return (with_lookup(places, telling, ["number"]).where("term is not null").groupBy("text_key")
             .agg(F.collect_list("term").alias("terms")))
 
 

@@ -36,20 +36,16 @@ SHARE_STEP = 4  # each share of a leaf's lines is this part of the one before
 MIN_FIXED = 0.5
 MIN_NEIGHBOURS = 0.5
 NEIGHBOUR_CHARS = 12  # tells lines apart, but hardly sees edits in near copies
-SPACE = "[\\x20\\x09-\\x0D]+"
-OTHER_SPACES = "\t\n\v\f\r"
-WORD_WITH_DIGIT = "(?<![^\\x20\\x09-\\x0D])[^\\x20\\x09-\\x0D0-9]*+[0-9][^\\x20\\x09-\\x0D]*+"
+BROADCAST_LEAVES = 2_000_000  # 8 bytes each
+OTHER_SPACES = ("\t", "\v", "\f", "\r", "  ")
+SPACES = "[\\x20\\x09\\x0B-\\x0D]+"
+WORD_WITH_DIGIT = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 FIELD = "<*>"
 
 
-def _words(line: Column) -> Column:
-    """The words of a line, those with digits replaced by a variable field."""
-    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, WORD_WITH_DIGIT, FIELD)).otherwise(line)
-    # Splitting at a single plain character needs no pattern for each line.
-    other = [F.lit(c) for c in OTHER_SPACES]
-    spaced = F.when(reduce(or_, (masked.contains(c) for c in other)),
-                    F.regexp_replace(masked, SPACE, " ")).otherwise(masked)
-    return F.array_remove(F.split(spaced, " "), "")
+def _masked(words: Column) -> Column:
+    """Words, each after a single space, with those that hold digits replaced by a variable field."""
+    return F.when(words.rlike("[0-9]"), F.regexp_replace(words, WORD_WITH_DIGIT, FIELD)).otherwise(words)
 
 
 def _needed(n_words: Column, min_documents: int) -> Column:
@@ -59,12 +55,27 @@ def _needed(n_words: Column, min_documents: int) -> Column:
 
 
 def _lines(documents: DataFrame, text: str) -> DataFrame:
-    """One row per line with words: its text's key, number, wording, number of words and leaf."""
-    rows = documents.select(F.md5(text).alias("text_key"), F.posexplode(F.split(text, "\n")).alias("number", "line"))
-    rows = rows.select("text_key", "number", "line", _words(F.col("line")).alias("words"))
-    return rows.where(F.size("words") > 0).select(
-        "text_key", "number", "line", F.size("words").alias("n_words"),
-        F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS)).alias("leaf"))
+    """One row per line with words: its text's key, number, words after single spaces, their number, and leaf."""
+    value = F.col(text)
+    spaced = F.when(reduce(or_, (value.contains(c) for c in OTHER_SPACES)),
+                    F.regexp_replace(value, SPACES, " ")).otherwise(value)
+    # The key is worked out before the lines part, once per text.
+    texts = documents.select(F.md5(text).alias("text_key"), F.split(spaced, "\n").alias("lines"))
+    rows = (texts.select("text_key", F.posexplode("lines").alias("number", "line"))
+            .select("text_key", "number", F.trim("line").alias("line")).where("line != ''"))
+    n_words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    leading = _masked(F.substring_index("line", " ", LEADING_WORDS))
+    return rows.select("text_key", "number", "line", n_words.alias("n_words"),
+                       F.xxhash64(n_words, leading).alias("leaf"))
+
+
+def _in_leaves(lines: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The lines of some leaves. Up to ``BROADCAST_LEAVES`` leaves are sent to
+    the lines, so that the others are dropped where they are read."""
+    leaves = store(leaves, "busy-leaves")
+    if leaves.count() <= BROADCAST_LEAVES:
+        leaves = F.broadcast(leaves)
+    return lines.join(leaves, "leaf", "left_semi")
 
 
 def _templates(lines: DataFrame, min_documents: int) -> DataFrame:
@@ -130,9 +141,8 @@ def template_lines(documents: DataFrame, text: str = "text", min_documents: int
     lines = _lines(documents, text)
     busy = (lines.select("leaf", "n_words", "text_key").distinct().groupBy("leaf", "n_words")
             .agg(F.count("*").alias("n")).where(F.col("n") >= _needed(F.col("n_words"), min_documents)))
-    lines = store(lines.join(store(busy.select("leaf"), "busy-leaves"), "leaf", "left_semi")
-                  .dropDuplicates(["text_key", "number"])
-                  .withColumn("words", _words(F.col("line"))).drop("line"), "lines-in-busy-leaves")
+    lines = store(_in_leaves(lines, busy.select("leaf")).dropDuplicates(["text_key", "number"])
+                  .withColumn("words", F.split(_masked(F.col("line")), " ")).drop("line"), "lines-in-busy-leaves")
     shaped = store(_templates(lines.where(F.col("n_words") >= MIN_WORDS), min_documents), "shaped-lines")
     texts = (shaped.select("template", "n_words", "text_key").distinct().groupBy("template", "n_words")
              .agg(F.count("*").alias("n_texts"))

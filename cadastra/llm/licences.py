@@ -15,13 +15,16 @@ version gives an identifier without one.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Identifier and wording of each sentence; case, punctuation and line breaks do not matter.
+# "..." stands for up to HOLDER_WORDS words, such as the name of a holder.
 SENTENCES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
@@ -29,9 +32,12 @@ SENTENCES = {
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
+    "bsd-names": "Neither the name of ... nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions",
+    "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following",
     "apache-header": "Licensed under the Apache License, Version 2.0 (the \"License\")",
     "apache-compliance": "you may not use this file except in compliance with the License",
-    "gpl-header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "mit-line": "Released under the MIT License",
     "apache-line": "Licensed under the Apache License, Version 2.0",
     "gpl-line": "This work is licensed under the GNU General Public License, version 3",
@@ -40,10 +46,13 @@ SENTENCES = {
 }
 RULES = [
     ("MIT", ["mit-grant", "mit-notice"]),
-    ("BSD", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
+    ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-header", "apache-compliance"]),
     ("ISC", ["isc-grant"]),
-    ("GPL-3.0-or-later", ["gpl-header"]),
+    ("Zlib", ["zlib-grant"]),
+    ("BSL-1.0", ["boost-grant"]),
     ("MIT", ["mit-line"]),
     ("Apache-2.0", ["apache-line"]),
     ("GPL-3.0-only", ["gpl-line"]),
@@ -119,7 +128,9 @@ TITLES = {
 VERB = re.compile(r"(?<!not )(?<!\w)(?:(?:dual-?|re-?|sub)?licen[cs]ed|released|distributed?|redistributed?|published|available|"
                   r"provided|offered|shared|covered|governed|subject|modify|used?)(?!\w)", re.IGNORECASE)
 # Where a name may start: after "under the terms of the" within REACH characters of a verb, or after "License:".
-UNDER = re.compile(r"\W(?:under|by|to)\W+(?:(?:the|a|an)\W+)?(?:terms\W+(?:and\W+conditions\W+)?of\W+(?:the\W+)?)?", re.IGNORECASE)
+# Other words than "under" count only after the verbs that take them: "published by MIT Press" names no licence.
+INTRODUCES = {"by": {"covered", "governed"}, "to": {"subject"}}
+UNDER = re.compile(r"\W(under|by|to)\W+(?:(?:the|a|an)\W+)?(?:terms\W+(?:and\W+conditions\W+)?of\W+(?:the\W+)?)?", re.IGNORECASE)
 LABEL = re.compile(r"(?<!\w)licen[cs]e:\s*", re.IGNORECASE)
 STOP = re.compile(r"[.;!?]\s")
 REACH = 80
@@ -128,34 +139,54 @@ MAX_GAP = 3
 FOUND = "array<struct<licence: string, start: int, end: int>>"
 FOUND_ARROW = pa.list_(pa.struct([("licence", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 # Every known sentence has one of these, so texts without them are settled at once.
-HINT = re.compile("licen[cs]|permi|redistribut|rights reserved", re.IGNORECASE)
+HINT = re.compile("licen[cs]|permi|redistribut|rights reserved|advertising materials", re.IGNORECASE)
 END = re.compile(r"[.;:!?](?=\s|$)|\n\s*\n|$")
-LIST_MARK = re.compile(r"^(?:\W*\d{1,2}[.)])?\W*")
+WORD = re.compile(r"\w+")
+HOLDER_WORDS = 12
 
 
 def _plain(sentence: str) -> str:
     return " ".join(re.findall(r"\w+", sentence.lower()))
 
 
-KNOWN = {_plain(wording): name for name, wording in SENTENCES.items()}
+KNOWN = {_plain(wording): name for name, wording in SENTENCES.items() if "..." not in wording}
+OPEN = [(*map(_plain, wording.split("...")), name) for name, wording in SENTENCES.items() if "..." in wording]
+LONGEST = max(len(WORD.findall(wording)) for wording in SENTENCES.values()) + HOLDER_WORDS
+
+
+def _known(words: list[str]) -> str | None:
+    """The identifier of the sentence with exactly these words."""
+    plain = " ".join(words)
+    if plain in KNOWN:
+        return KNOWN[plain]
+    return next((name for head, tail, name in OPEN if plain.startswith(f"{head} ") and plain.endswith(f" {tail}")
+                 and 0 < len(words) - len(head.split()) - len(tail.split()) <= HOLDER_WORDS), None)
 
 
 def sentences(text: str) -> list[tuple[str | None, int, int]]:
     """Identifier (None if unknown), start and end of each sentence. One that
-    runs on from a line without a full stop is also tried from each line."""
+    runs on from a line without a full stop is also tried from each line, and
+    after a list number. Only starts that leave at most ``LONGEST`` words are
+    tried, so the work grows with the text."""
     found, start = [], 0
     for mark in END.finditer(text):
         end = mark.end()
-        starts = [start, *(start + m.end() for m in re.finditer("\n", text[start:end]))]
-        for first in starts if HINT.search(text, start, end) else ():
-            first += LIST_MARK.match(text[first:end]).end()
-            name = KNOWN.get(_plain(text[first:end]))
-            if name:
-                found.append((name, first, end))
-                break
-        else:
-            if text[start:end].strip():
-                found.append((None, start, end))
+        name, first = None, start
+        if HINT.search(text, start, end):
+            words = list(WORD.finditer(text, start, end))
+            tail = words[-LONGEST:]
+            plain = [w[0].lower() for w in tail]
+            for i, word in enumerate(tail):
+                before = words[len(words) - len(tail) + i - 1] if len(tail) < len(words) or i else None
+                gap = text[before.end():word.start()] if before else "\n"
+                if "\n" in gap or (gap[0] in ".)" and before[0].isdigit()):
+                    name, first = _known(plain[i:]), word.start()
+                    if name:
+                        break
+        if name:
+            found.append((name, first, end))
+        elif text[start:end].strip():
+            found.append((None, start, end))
         start = end
     return found
 
@@ -188,7 +219,8 @@ def notice_finder(names: Mapping[str, Sequence[str]] = NAMES, titles: Mapping[st
         for verb in VERB.finditer(text):
             stop = STOP.search(text, verb.end(), verb.end() + REACH)
             for m in UNDER.finditer(text, verb.end(), stop.start() if stop else verb.end() + REACH):
-                starts.setdefault(m.end(), verb.start())
+                if verb[0].lower() in INTRODUCES.get(m[1].lower(), {verb[0].lower()}):
+                    starts.setdefault(m.end(), verb.start())
         found = [{"licence": name[0], "start": first, "end": name[1]}
                  for at, first in starts.items() if (name := name_at(text, at))]
         low = text.lower()
@@ -213,9 +245,11 @@ def licences(text: str | None, notices: Callable[[str], list[dict]] = NOTICES) -
     """Licences in a text, by place."""
     if not text:
         return []
-    found = _by_sentences(text) if HINT.search(text) else []
-    found += [n for n in notices(text) if not any(f["start"] < n["end"] and n["start"] < f["end"] for f in found)]
-    return sorted(found, key=lambda f: f["start"])
+    found = sorted(_by_sentences(text) if HINT.search(text) else [], key=lambda f: f["start"])
+    starts = [f["start"] for f in found]
+    reached = [0, *accumulate((f["end"] for f in found), max)]  # by the licences before each place
+    outside = [n for n in notices(text) if reached[bisect_left(starts, n["end"])] <= n["start"]]
+    return sorted(found + outside, key=lambda f: f["start"])
 
 
 def _by_sentences(text: str) -> list[dict]:
@@ -236,7 +270,8 @@ def _by_sentences(text: str) -> list[dict]:
 def scan_licences(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   names: Mapping[str, Sequence[str]] = NAMES) -> DataFrame:
     """``(doc_id, licences)``: licences found in each whole text, with their
-    places in code points. Null and empty texts have none. ``names`` replaces
+    places in code points. Null and empty texts have none, and an empty table
+    gives an empty result. ``names`` replaces
     the table of licence names, as in ``{**NAMES, "Own-1.0": ["Own License"]}``."""
     finders: list[Callable[[str], list[dict]]] = []
 

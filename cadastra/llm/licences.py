@@ -139,7 +139,7 @@ MAX_GAP = 3
 FOUND = "array<struct<licence: string, start: int, end: int>>"
 FOUND_ARROW = pa.list_(pa.struct([("licence", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 # Every known sentence has one of these, so texts without them are settled at once.
-HINT = re.compile("licen[cs]|permi|redistribut|rights reserved|advertising materials", re.IGNORECASE)
+HINT = re.compile(r"licen[cs]|permi|redistribut|rights reserved|advertising\s+materials", re.IGNORECASE)
 END = re.compile(r"[.;:!?](?=\s|$)|\n\s*\n|$")
 WORD = re.compile(r"\w+")
 HOLDER_WORDS = 12

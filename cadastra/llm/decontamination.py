@@ -49,6 +49,10 @@ class ItemAutomaton:
         self.length = [0]
         self.windows: dict[int, set[str]] = {}
         self.whole: dict[int, dict[int, set[str]]] = {}
+        # For each state, the one of its match's last ``window`` words, and the
+        # nearest one along the links (itself included) that ends a short item.
+        self.window_state: list[int] = []
+        self.short_state: list[int] = []
         self.texts: list[tuple[str, list[bytes]]] = []
         self.vocabulary: set[bytes] = set()
 
@@ -105,22 +109,25 @@ class ItemAutomaton:
                 length += 1
             yield end, state, length
 
-    def _window_state(self, state: int) -> int:
-        """The state of the last ``window`` words of a match in ``state``."""
-        while self.length[self.link[state]] >= self.window:
-            state = self.link[state]
-        return state
-
     def finish(self) -> ItemAutomaton:
         """Note at each window's state the items that hold the window."""
+        # Links lead to shorter strings, so these are settled first.
+        order = sorted(range(1, len(self.next)), key=self.length.__getitem__)
+        self.window_state = [0] * len(self.next)
+        for state in order:
+            link = self.link[state]
+            self.window_state[state] = self.window_state[link] if self.length[link] >= self.window else state
         for item, words in self.texts:
             for end, state, length in self.matches(words):
                 if length >= self.window:
-                    self.windows.setdefault(self._window_state(state), set()).add(item)
+                    self.windows.setdefault(self.window_state[state], set()).add(item)
             if len(words) < self.window:
                 while self.length[self.link[state]] >= len(words):
                     state = self.link[state]
                 self.whole.setdefault(state, {}).setdefault(len(words), set()).add(item)
+        self.short_state = [0] * len(self.next)
+        for state in order:
+            self.short_state[state] = state if state in self.whole else self.short_state[self.link[state]]
         self.texts = []
         return self
 
@@ -135,10 +142,10 @@ class ItemAutomaton:
             for end, state, length in self.matches(words[first:int(gaps[i + 1])]):
                 if length >= self.window:
                     spans.append((first + end - self.window, first + end))
-                    items |= self.windows[self._window_state(state)]
+                    items |= self.windows[self.window_state[state]]
                 if self.whole:
-                    while state > 0:
-                        for size, found in self.whole.get(state, {}).items():
+                    while state := self.short_state[state]:
+                        for size, found in self.whole[state].items():
                             if size <= length:
                                 spans.append((first + end - size, first + end))
                                 items |= found

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cadastra import jobs
 from cadastra.operators.graph import connected_components, shortest_reach
-from cadastra.operators.similarity import similar_pairs
+from cadastra.operators.similarity import _match_keys, similar_pairs
 from cadastra.plans.ownership import ownership_links
 from tests.conftest import data_dir
 
@@ -38,6 +38,15 @@ def test_similar_pairs_equal_brute_force(spark):
         assert abs(got[k] - want[k]) < 1e-12
 
 
+def test_names_that_share_one_rare_gram_are_not_compared(spark):
+    sets = [(1, [1, *range(100, 119)]), (2, [1, *range(200, 219)]), (3, [1, 100, *range(300, 318)])]
+    df = spark.createDataFrame(sets, "id int, grams array<bigint>")
+    keys = {r["id"]: set(r["keys"]) for r in df.select("id", _match_keys(F.col("grams"), 4, 5).alias("keys"))
+            .collect()}
+    assert not keys[1] & keys[2]
+    assert len(keys[1] & keys[3]) == 1
+
+
 def test_similar_company_names_on_registry(spark):
     root = data_dir("sf0.001")
     stg = jobs.stg_empresas(spark, root).where(F.col("razao_social").isNotNull()).collect()

@@ -26,6 +26,22 @@ def test_extract_fields_keep_quotes_separators_and_line_breaks(spark, scratch_di
                     "5000": None}
 
 
+def test_a_large_extract_is_read_by_many_tasks(spark, scratch_dir):
+    # Made-up codes for the test; in Latin-1, the letter before the quote looks like half a character.
+    lines = [f'"{i:04d}";"SÃ"\n' for i in range(2000)]
+    _write(f"{scratch_dir}/X1.NATJUCSV", "".join(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_extract(spark, scratch_dir, "naturezas")
+        assert rows.rdd.getNumPartitions() > 3
+        assert rows.where("descricao = 'SÃ'").select("codigo").distinct().count() == 2000
+        _write(f"{scratch_dir}/X2.NATJUCSV", '"x";"linha\ncontinua"\n')
+        assert read_extract(spark, scratch_dir, "naturezas").count() == 2001
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_latin1_and_nested_shards(spark, scratch_dir):
     _write(f"{scratch_dir}/x/1/P1.EMPRECSV", '"00000001";"JOÃO ÇA";"2062";"49";"1,00";"01";""\n')
     _write(f"{scratch_dir}/y/2/3/P2.EMPRECSV", '"00000002";" beta ";"2062";"49";"2,00";"05";""\n')

@@ -22,15 +22,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.functions.codes import cnae_section
+from cadastra.sources.workspace import store
 
 KEY = "cnpj_basico"
 HELD_OUT_DIGITS = ("8", "9")
+# Training keeps rows in memory many times as large as stored ones, so they are dealt evenly.
+ROWS_PER_PARTITION = 100_000
 
 
 def held_out(root: str = KEY):
     return F.substring(F.col(root), -1, 1).isin(*HELD_OUT_DIGITS)
 
 
+def dealt_evenly(rows: DataFrame) -> DataFrame:
+    """Rows in partitions of a bounded number of rows."""
+    n = -(-rows.count() // ROWS_PER_PARTITION)
+    return rows.repartition(n) if n > 1 else rows
+
+
 def closure_features(stg_companies: DataFrame, per_estab: DataFrame,
                      stg_regimes: DataFrame, as_of) -> DataFrame:
     """One row per company with a company row and establishments: label
@@ -70,7 +79,8 @@ NUMERIC = ["log_capital", "sem_capital", "idade", "sem_inicio", "estabelecimento
 def closure_risk(features: DataFrame, seed: int = 7) -> DataFrame:
     """Train on companies outside the held-out digits; score held-out ones
     with the probability of having no active establishment."""
-    train = features.where(~held_out()).withColumn("label", F.col("fechada").cast("double"))
+    features = store(features, "closure-features")
+    train = dealt_evenly(features.where(~held_out())).withColumn("label", F.col("fechada").cast("double"))
     test = features.where(held_out())
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
               for c in CATEGORICAL]

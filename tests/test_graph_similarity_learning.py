@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cadastra import jobs
 from cadastra.operators.graph import connected_components, shortest_reach
 from cadastra.operators.similarity import _match_keys, similar_pairs
+from cadastra.plans import learning
 from cadastra.plans.ownership import ownership_links
 from tests.conftest import data_dir
 
@@ -116,3 +117,10 @@ def test_activity_model_accuracy_and_case_invariance(spark):
     out = jobs.activity_from_trade_name(spark, data_dir("sf0.1"))
     acc = out.agg(F.avg((F.col("secao_real") == F.col("secao_prevista")).cast("double"))).first()[0]
     assert acc >= 0.60
+
+
+def test_training_rows_are_dealt_evenly(spark, monkeypatch):
+    monkeypatch.setattr(learning, "ROWS_PER_PARTITION", 100)
+    dealt = learning.dealt_evenly(spark.range(1000).coalesce(1))
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 10 and max(sizes) <= 110

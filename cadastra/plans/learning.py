@@ -112,6 +112,7 @@ def activity_from_name(rows: DataFrame) -> DataFrame:
     features for a multinomial logistic regression, which learns weights
     for activity words and leaves one-off words near zero.
     """
+    rows = store(rows, "trade-names")  # read by each step of the training
     train = rows.where(~held_out())
     test = rows.where(held_out())
     words = Pipeline(stages=[

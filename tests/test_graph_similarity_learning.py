@@ -124,3 +124,20 @@ def test_training_rows_are_dealt_evenly(spark, monkeypatch):
     dealt = learning.dealt_evenly(spark.range(1000).coalesce(1))
     sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 10 and max(sizes) <= 110
+
+
+def test_trade_names_are_derived_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(name):
+        seen.add(1)
+        return name
+
+    # Made-up trade names.
+    rows = spark.createDataFrame([(str(i), str(i), f"PADARIA {i}" if i % 2 else f"OFICINA {i}",
+                                   "C" if i % 2 else "G") for i in range(40)],
+                                 "cnpj string, cnpj_basico string, nome string, secao_real string")
+    named = rows.withColumn("nome_fantasia", F.udf(count)("nome")).drop("nome")
+    out = learning.activity_from_name(named).collect()
+    assert {r["secao_prevista"] for r in out} == {"C", "G"}
+    assert seen.value == 40

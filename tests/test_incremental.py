@@ -79,3 +79,9 @@ def test_retracting_fact_holds_the_companies_of_a_full_build(spark):
     got = Replay(raw).fact(retract_inactive=True).select("cnpj_basico").collect()
     full = Registry(raw).active_companies_fact.select("cnpj_basico").collect()
     assert sorted(got) == sorted(full)
+
+
+def test_pinned_models_are_read_by_column(spark):
+    reg = Registry.from_path(spark, data_dir("odd")).pin(["stg_naturezas"])
+    assert reg.stg_naturezas.inputFiles()[0].endswith(".parquet")
+    assert _rows(reg.stg_naturezas) == _rows(Registry.from_path(spark, data_dir("odd")).stg_naturezas)

@@ -126,3 +126,14 @@ def test_a_corrected_load_equals_a_replay_over_corrected_rows(spark, loads, scra
         establishments_target(fixed["estabelecimentos"], p.run_at, p.run_id))
     assert _rows(store.capital_history()) == _rows(capital_history(fixed["empresas"]))
     assert _rows(Replay(fixed).fact()) != _rows(Replay(raw).fact())
+
+
+def test_a_store_without_later_loads_is_read_without_a_shuffle(spark, loads, scratch_dir):
+    raw, stamps = loads
+    store = RegistryStore(spark, f"{scratch_dir}/registry", buckets=4)
+    start_store(store, raw, stamps[-1])
+    for rows in (store.fact(), store.establishments()):
+        assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    p = RunParams()
+    earlier = raw["estabelecimentos"].where(F.col("carregado_em") < F.lit(stamps[-1]))
+    assert _rows(store.establishments()) == _rows(establishments_target(earlier, p.run_at, p.run_id))

@@ -190,6 +190,15 @@ def test_repeated_passages_equal_all_strings(documents, texts):
         assert got[i] == len(gone), i
 
 
+def test_any_string_of_a_repeated_passage_goes(spark):
+    # Made-up letters in which two anchors, 32 bytes or a multiple apart, stand for strings of the same run.
+    passage = "".join(random.Random(122).choices("abcdefgh ", k=500))
+    rows = [(-1, passage), (-2, "." + passage)] + [(k, passage[k:k + 400]) for k in range(101)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in remove_repeated_passages(docs).collect()}
+    assert got == {-1: 500, -2: 500} | dict.fromkeys(range(101), 400)
+
+
 def test_personal_data_and_telling_terms(spark):
     # Made-up contact data.
     rows = [(i, f"Zebulon Quarrington zeb@example.org, +44 20 7946 0958, 10.0.0.1, 4111 1111 1111 1111 n{i}x")
